@@ -11,6 +11,7 @@ from farebox.plans.layers_sql import (
     REFINED_SQL,
     TRUSTED_GREEN_SQL,
     TRUSTED_YELLOW_SQL,
+    isnan_sql,
 )
 
 YELLOW_FEED_COLUMNS = ("VendorID, {p}, {d}, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, "
@@ -25,7 +26,7 @@ GREEN_FEED_COLUMNS = ("VendorID, {p}, {d}, store_and_fwd_flag, RatecodeID, PULoc
 def _bound(kind: str, column: str, op: str, value: int) -> str:
     obs = f"CAST({kind}({column}) AS DOUBLE)"
     return (f"SELECT '{kind}({column}) {op} {value}' AS name, {obs} AS observed, "
-            f"coalesce({obs} {op} {value} AND NOT isnan({obs}), false) AS passed FROM t")
+            f"coalesce({obs} {op} {value} AND NOT {isnan_sql(obs)}, false) AS passed FROM t")
 
 
 def _suite(source_sql: str, dataset: str, pickup: str, dropoff: str, feed_columns: str,

@@ -6,6 +6,16 @@ Spark plans in :mod:`farebox.plans.layers`. DuckDB rounds when casting a
 double to an integer, so the casts truncate first.
 """
 
+
+def isnan_sql(expr: str) -> str:
+    """A NaN test DuckDB evaluates per row.
+
+    DuckDB folds ``isnan(column)`` to false from Parquet min/max statistics,
+    which leave NaN out; a text round trip keeps the test on the values.
+    """
+    return f"isnan(CAST(CAST({expr} AS VARCHAR) AS DOUBLE))"
+
+
 RAW_YELLOW_SQL = """
 SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
        TRY_CAST(trunc(passenger_count) AS BIGINT) AS passenger_count,

@@ -11,6 +11,7 @@ from farebox.plans.layers_sql import (
     RAW_YELLOW_SQL,
     TRUSTED_GREEN_SQL,
     TRUSTED_YELLOW_SQL,
+    isnan_sql,
 )
 
 # Numeric columns of the yellow table as landed (year and month excluded).
@@ -28,11 +29,11 @@ YELLOW_ALL = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pass
 
 
 def _value(c: str) -> str:
-    return f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+    return f"CASE WHEN {isnan_sql(c)} THEN NULL ELSE CAST({c} AS DOUBLE) END"
 
 
 def _missing(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))" if c in YELLOW_DOUBLES else f"{c} IS NULL"
+    return f"({c} IS NULL OR {isnan_sql(c)})" if c in YELLOW_DOUBLES else f"{c} IS NULL"
 
 
 def _summary(source: str) -> str:

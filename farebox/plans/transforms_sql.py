@@ -15,6 +15,7 @@ from farebox.plans.layers_sql import (
     TRUSTED_YELLOW_SQL,
     UNION_FEEDS_SQL,
     VALID_TRIP_SQL,
+    isnan_sql,
 )
 
 CONFORM_GREEN_SQL = """
@@ -36,18 +37,18 @@ FILTER_WINDOW_SQL = f"SELECT * FROM ({UNION_FEEDS_SQL}) WHERE {IN_WINDOW_SQL}"
 COMPLETE_RAW_YELLOW_SQL = f"""
 SELECT * FROM ({RAW_YELLOW_SQL})
 WHERE VendorID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
-  AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND NOT isnan(trip_distance)
+  AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND NOT {isnan_sql("trip_distance")}
   AND RatecodeID IS NOT NULL AND store_and_fwd_flag IS NOT NULL
   AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND payment_type IS NOT NULL
-  AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)
-  AND extra IS NOT NULL AND NOT isnan(extra)
-  AND mta_tax IS NOT NULL AND NOT isnan(mta_tax)
-  AND tip_amount IS NOT NULL AND NOT isnan(tip_amount)
-  AND tolls_amount IS NOT NULL AND NOT isnan(tolls_amount)
-  AND improvement_surcharge IS NOT NULL AND NOT isnan(improvement_surcharge)
-  AND total_amount IS NOT NULL AND NOT isnan(total_amount)
-  AND congestion_surcharge IS NOT NULL AND NOT isnan(congestion_surcharge)
-  AND airport_fee IS NOT NULL AND NOT isnan(airport_fee)
+  AND fare_amount IS NOT NULL AND NOT {isnan_sql("fare_amount")}
+  AND extra IS NOT NULL AND NOT {isnan_sql("extra")}
+  AND mta_tax IS NOT NULL AND NOT {isnan_sql("mta_tax")}
+  AND tip_amount IS NOT NULL AND NOT {isnan_sql("tip_amount")}
+  AND tolls_amount IS NOT NULL AND NOT {isnan_sql("tolls_amount")}
+  AND improvement_surcharge IS NOT NULL AND NOT {isnan_sql("improvement_surcharge")}
+  AND total_amount IS NOT NULL AND NOT {isnan_sql("total_amount")}
+  AND congestion_surcharge IS NOT NULL AND NOT {isnan_sql("congestion_surcharge")}
+  AND airport_fee IS NOT NULL AND NOT {isnan_sql("airport_fee")}
   AND year IS NOT NULL AND month IS NOT NULL
 """
 
