@@ -71,15 +71,20 @@ def _period_condition(periods: list[tuple[int, int]]):
     return cond
 
 
-def sized(df: DataFrame, files_per_period: int, partition_by: tuple[str, ...] = PERIOD) -> DataFrame:
+def sized(df: DataFrame, files_per_period: int, periods: int,
+          partition_by: tuple[str, ...] = PERIOD) -> DataFrame:
     """Spread each period over at most ``files_per_period`` write tasks.
 
-    Rows go to a bucket by a hash of their whole content, so the layout is
-    deterministic (a rerun task writes the same rows) and a hot period is
-    still split over n tasks.
+    Rows go to one of n buckets by a hash of their whole content, so the
+    layout is deterministic (a rerun task writes the same rows) and a hot
+    period is still split over n tasks. The shuffle gets an explicit
+    partition count, twice the (period, bucket) keys, which adaptive
+    execution does not coalesce; two buckets of one period then rarely
+    share a task, so a period normally gets n files.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_period))
-    return df.repartition(*[F.col(c) for c in partition_by], salt)
+    n = max(1, 2 * periods * files_per_period)
+    return df.repartition(n, *[F.col(c) for c in partition_by], salt)
 
 
 def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, int]],
@@ -105,7 +110,7 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
     )
     out = observed.where(in_list)
     if files_per_period:
-        out = sized(out, files_per_period)
+        out = sized(out, files_per_period, len(listed))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*PERIOD))
     if compression:
