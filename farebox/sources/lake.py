@@ -64,11 +64,13 @@ def scan_periods(spark: SparkSession, path: str, year: int | None = None,
     return df
 
 
+def period_key(year="year", month="month"):
+    """yyyymm as one integer, so a set of periods is one hash-set lookup."""
+    return F.col(year) * 100 + F.col(month)
+
+
 def _period_condition(periods: list[tuple[int, int]]):
-    cond = F.lit(False)
-    for y, m in periods:
-        cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-    return cond
+    return period_key().isin(sorted({y * 100 + m for y, m in periods}))
 
 
 def sized(df: DataFrame, files_per_period: int, periods: int,
