@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import reports as R
 from farebox.plans.layers import source_refined
+from farebox.sources.tables import read_zones
 
 
 def monthly_distance(spark: SparkSession, tables_dir: str,
@@ -49,3 +50,9 @@ def monthly_amount(spark: SparkSession, tables_dir: str,
                    sources: Iterable[str] | None = None) -> DataFrame:
     """Mean total amount per feed and pickup month."""
     return R.monthly_amount(source_refined(spark, tables_dir), sources)
+
+
+def zone_trip_matrix(spark: SparkSession, tables_dir: str,
+                     sources: Iterable[str] | None = None) -> DataFrame:
+    """Trips between boroughs per pickup month."""
+    return R.zone_trip_matrix(source_refined(spark, tables_dir), read_zones(spark, tables_dir), sources)

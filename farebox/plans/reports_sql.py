@@ -5,7 +5,7 @@ Each statement builds the refined trips from ``yellow_trips``,
 The tests compare these with :mod:`farebox.plans.reports`.
 """
 
-from farebox.plans.layers_sql import REFINED_SQL
+from farebox.plans.layers_sql import CLEAN_ZONES_SQL, REFINED_SQL
 
 _MONTH = "CAST(date_trunc('month', pickup_datetime) AS DATE)"
 
@@ -55,3 +55,10 @@ SELECT source, {_MONTH} AS month, avg(total_amount) AS avg_total_amount
 FROM ({REFINED_SQL})
 GROUP BY 1, 2 ORDER BY 2, 1
 """
+
+ZONE_TRIP_MATRIX_SQL = f"""
+WITH zones AS ({CLEAN_ZONES_SQL})
+SELECT pz.borough AS pickup_borough, r.borough AS dropoff_borough, {_MONTH} AS month, count(*) AS trips
+FROM ({REFINED_SQL}) r LEFT JOIN zones pz ON r.PULocationID = pz.location_id
+GROUP BY 1, 2, 3 ORDER BY 3 NULLS FIRST, 1 NULLS FIRST, 2 NULLS FIRST
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("monthly_dayparts", reports.monthly_dayparts, reports_sql.MONTHLY_DAYPARTS_SQL),
     ("dropoff_density", reports.dropoff_density, reports_sql.DROPOFF_DENSITY_SQL),
     ("monthly_amount", reports.monthly_amount, reports_sql.MONTHLY_AMOUNT_SQL),
+    ("zone_trip_matrix", reports.zone_trip_matrix, reports_sql.ZONE_TRIP_MATRIX_SQL),
 ]
 
 
