@@ -159,26 +159,25 @@ def pickup_density(df: DataFrame, points: int = 200, pickup: str = "pickup_datet
     """
     spark = df.sparkSession
     epoch = ntz_literal(dt.datetime(1970, 1, 1))
-    x = (_micros_since(epoch, F.col(pickup)) / F.lit(1_000_000.0)).alias("x")
-    per_second = df.select(x).where(F.col("x").isNotNull()).groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    s = per_second.agg(
-        F.sum("w").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean")).first()
+    xs = df.select((_micros_since(epoch, F.col(pickup)) / F.lit(1_000_000.0)).alias("x")).where(
+        F.col("x").isNotNull())
+    s = xs.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
+               F.stddev_samp("x").alias("sd")).first()
     schema = "point int, x_seconds double, density double"
-    if s["n"] is None or s["lo"] == s["hi"]:
+    if not s["n"] or s["lo"] == s["hi"]:
         return spark.createDataFrame([], schema)
-    n, mean = int(s["n"]), float(s["mean"])
-    var = per_second.agg((F.sum(F.col("w") * (F.col("x") - F.lit(mean)) ** 2) / F.lit(n - 1)).alias("v")).first()["v"]
-    sd = math.sqrt(var)
-    h = sd * n ** (-1 / 5)
+    n = int(s["n"])
+    h = float(s["sd"]) * n ** (-1 / 5)
     start, stop = s["lo"] - 3 * h, s["hi"] + 3 * h
     grid = [start + (stop - start) * k / (points - 1) for k in range(points)]
-    sums = per_second.agg(*[
-        F.sum(F.col("w") * F.exp(-0.5 * ((F.lit(g) - F.col("x")) / F.lit(h)) ** 2)).alias(f"d{k}")
-        for k, g in enumerate(grid)]).first()
+    per_second = xs.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
+    points_col = F.posexplode(F.array(*[F.lit(g) for g in grid])).alias("k", "g")
+    kernel = F.col("w") * F.exp(F.lit(-0.5) * F.pow((F.col("g") - F.col("x")) / F.lit(h), 2))
     norm = n * h * math.sqrt(2 * math.pi)
-    rows = [(k + 1, g, float(sums[f"d{k}"]) / norm) for k, g in enumerate(grid)]
-    return spark.createDataFrame(rows, schema)
+    return (per_second.select(points_col, "x", "w")
+            .groupBy("k", "g").agg((F.sum(kernel) / F.lit(norm)).alias("density"))
+            .select((F.col("k") + 1).cast("int").alias("point"), F.col("g").alias("x_seconds"), "density")
+            .orderBy("point"))
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
