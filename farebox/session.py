@@ -53,11 +53,3 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
 
-
-def cut_lineage(df, spark: SparkSession | None = None):
-    """Materialize ``df`` to the reliable checkpoint folder and cut its lineage."""
-    spark = spark or df.sparkSession
-    checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)

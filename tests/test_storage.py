@@ -140,3 +140,15 @@ def test_end_to_end_blocks_on_failed_check(spark, sf001, scratch, monkeypatch):
     with pytest.raises(Q.QualityGateError):
         J.run_end_to_end(spark, sf001, scratch)
     assert not os.path.exists(f"{scratch}/refined/trip_data")
+
+
+def test_phases_chain_matches_one_plan(spark, sf001, scratch):
+    from farebox.plans import phases
+
+    for entity in ("yellow", "green"):
+        phases.extract(spark, entity, scratch, tables_dir=sf001)
+        phases.transform(spark, entity, scratch)
+        assert all(r["passed"] or r["severity"] == "warn" for r in phases.quality_check(spark, entity, scratch).collect())
+    path = phases.transform(spark, "trip_data", scratch, tables_dir=sf001)
+    assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(layers.source_refined(spark, sf001)))
+    phases.quality_check(spark, "trip_data", scratch)
