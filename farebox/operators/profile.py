@@ -202,13 +202,14 @@ def cross_period_duplicates(trips: DataFrame, feed: str) -> DataFrame:
     """Records (all columns but the period) found under two or more file periods.
 
     One row: ``trips``, the number of such records, and ``rows``, all their
-    copies. Copies are first counted per record and period, so the second
-    aggregate sees at most one row per record and period.
+    copies. A record spans two periods exactly when its smallest and largest
+    period differ, so one aggregate of count, min and max (all with map-side
+    partial steps) finds them in a single shuffle.
     """
     record = [c for c in trips.columns if c not in ("year", "month")]
-    per_period = trips.groupBy(*record, "year", "month").agg(F.count(F.lit(1)).alias("n"))
-    per_record = (per_period.groupBy(*record)
-                  .agg(F.count(F.lit(1)).alias("periods"), F.sum("n").alias("rows"))
-                  .where(F.col("periods") >= 2))
+    period = F.col("year") * 100 + F.col("month")
+    per_record = (trips.groupBy(*record)
+                  .agg(F.count(F.lit(1)).alias("rows"), F.min(period).alias("lo"), F.max(period).alias("hi"))
+                  .where(F.col("lo") != F.col("hi")))
     return per_record.agg(F.lit(feed).alias("feed"), F.count(F.lit(1)).alias("trips"),
                           F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"))
