@@ -53,3 +53,32 @@ def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     return f"{checkpoint_root(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
 
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``farebox`` importable in executor Python workers, once per application.
+
+    Jobs that run Python in tasks (fetching files, reading footers) import
+    this package there. The package is zipped into the shared checkpoint
+    folder and added with ``addPyFile``, so executors started anywhere get it.
+    """
+    import os
+    import shutil
+
+    import farebox
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(farebox.__file__))
+    target = run_folder(spark, "pyfiles")
+    local = target[5:] if target.startswith("file:") else target
+    if "://" in local:
+        raise RuntimeError("ship the farebox package with --py-files when the checkpoint folder is remote")
+    os.makedirs(local, exist_ok=True)
+    archive = shutil.make_archive(f"{local}/farebox", "zip", os.path.dirname(package_dir), "farebox")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
