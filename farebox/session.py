@@ -19,13 +19,38 @@ DEFAULT_CONF = {
 }
 
 
+# Target bytes per shuffle partition and per scan split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Shuffle and scan settings for a job reading ``input_bytes``.
+
+    The initial shuffle partition count is the input size over the target
+    partition size, so the largest stages fit executor memory; adaptive
+    execution then coalesces partitions that come out small. Scan splits use
+    the same target.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(app_name: str = "farebox", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings above; ``conf`` entries win."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """A session with the settings above; ``conf`` entries win.
+
+    Pass ``input_bytes`` (the size of the tables a job reads) to size the
+    shuffle partitions for it; see :func:`sized_conf`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = sized_conf(input_bytes) if input_bytes else {}
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
