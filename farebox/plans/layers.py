@@ -129,9 +129,13 @@ def write_refined(trusted_yellow: DataFrame, trusted_green: DataFrame, zones: Da
 
 def write_curated(raw_yellow: DataFrame, raw_green: DataFrame, root: str,
                   periods: tuple[tuple[int, int], ...] = DEFAULT_PERIODS,
-                  files_per_period: int = CURATED_FILES_PER_PERIOD,
+                  files_per_period: int | str = CURATED_FILES_PER_PERIOD,
                   codec: str = CURATED_CODEC) -> str:
-    """Curated layer: replaces only the processed periods, n files each."""
+    """Curated layer: replaces only the processed periods, at most n files each.
+
+    Five files per period suits monthly files of a few gigabytes; pass
+    ``files_per_period="auto"`` to size the count from the input instead.
+    """
     path = lake.layer_path(root, "curated", "trip_data")
     rows = curated_rows(raw_yellow.where(_in_periods(periods)), raw_green.where(_in_periods(periods)))
     lake.replace_partitions(rows, path, periods, files_per_period=files_per_period, compression=codec)

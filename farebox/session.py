@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 # coalesces small stages and splits skewed joins at run time.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    # Broadcast only on measured sizes: no broadcast from plan estimates, but
+    # adaptive execution may broadcast a side whose shuffle output it has
+    # measured below the bound. Lookups are broadcast explicitly after a count.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",

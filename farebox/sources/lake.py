@@ -89,8 +89,34 @@ def sized(df: DataFrame, files_per_period: int, periods: int,
     return df.repartition(n, *[F.col(c) for c in partition_by], salt)
 
 
+# Target size of one written file when the file count is derived from the input.
+TARGET_FILE_BYTES = 512 * 1024 * 1024
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files ``df`` reads, from the file system's listing."""
+    import pyarrow.fs as pafs
+
+    total = 0
+    for f in df.inputFiles():
+        if "://" in f and not f.startswith("file:"):
+            fs, p = pafs.FileSystem.from_uri(f)
+        else:
+            fs, p = pafs.LocalFileSystem(), f.split(":", 1)[1] if f.startswith("file:") else f
+            while p.startswith("//"):
+                p = p[1:]
+        total += fs.get_file_info(p).size or 0
+    return total
+
+
+def files_for(df: DataFrame, periods: int, target_file_bytes: int = TARGET_FILE_BYTES, minimum: int = 1) -> int:
+    """Files per period so that an average period's files are about ``target_file_bytes``."""
+    per_period = input_bytes(df) / max(1, periods)
+    return max(minimum, -(-int(per_period) // target_file_bytes))
+
+
 def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, int]],
-                       files_per_period: int | None = None,
+                       files_per_period: int | str | None = None,
                        compression: str | None = None) -> list[tuple[int, int]]:
     """Rewrite the listed (year, month) periods of a layer and leave all others.
 
@@ -100,7 +126,9 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
     rows is observed during the write itself, so the input is read once.
     Rows outside the listed periods are not written and raise afterwards.
     Returns the listed periods that were emptied. Repeating the same call
-    changes nothing.
+    changes nothing. ``files_per_period`` bounds the files each period gets;
+    ``"auto"`` derives it from the size of the files the input reads, for
+    inputs too large for a fixed small count.
     """
     listed = sorted(set((int(y), int(m)) for y, m in periods))
     in_list = _period_condition(listed)
@@ -111,6 +139,8 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
         F.count_if(~in_list | F.col("year").isNull() | F.col("month").isNull()).alias("outside"),
     )
     out = observed.where(in_list)
+    if files_per_period == "auto":
+        files_per_period = files_for(df, len(listed))
     if files_per_period:
         out = sized(out, files_per_period, len(listed))
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

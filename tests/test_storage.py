@@ -152,3 +152,12 @@ def test_phases_chain_matches_one_plan(spark, sf001, scratch):
     path = phases.transform(spark, "trip_data", scratch, tables_dir=sf001)
     assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(layers.source_refined(spark, sf001)))
     phases.quality_check(spark, "trip_data", scratch)
+
+
+def test_auto_file_count_grows_with_input(spark, sf001, scratch):
+    raw = lake.scan_layer(spark, layers.load_raw(layers.read_feed(spark, sf001, YELLOW), YELLOW, scratch))
+    assert lake.input_bytes(raw) > 0
+    assert lake.files_for(raw, 60, target_file_bytes=1) > lake.files_for(raw, 60, target_file_bytes=10 ** 12) == 1
+    path = f"{scratch}/auto"
+    lake.replace_partitions(raw, path, layers.DEFAULT_PERIODS, files_per_period="auto")
+    assert spark.read.parquet(path).count() == raw.count()
