@@ -78,3 +78,16 @@ def test_edges(spark):
     # One trip in a month: NULL standard deviation.
     dist = {r[0]: r for r in rows_of(R.monthly_distance(df))}
     assert dist[dt.date(2020, 3, 1)][2] is None
+
+
+def test_label_edges(spark):
+    t = dt.datetime
+    rows = [("yellow", t(2020, 5, 3, h, mi), p) for (h, mi), p in
+            zip([(5, 59), (6, 0), (12, 59), (13, 0), (18, 59), (19, 0)], [0.0, 1.0, 1.5, 6.0, 7.0, None])]
+    rows.append(("green", None, 2.0))
+    df = spark.createDataFrame(rows, "source string, pickup_datetime timestamp_ntz, payment_type double")
+    out = rows_of(R.label_trips(df))
+    assert [r[5] for r in out] == ["ERROR", "CREDIT-CARD", "CASH", "VOIDED TRIP", "ERROR", "ERROR", "CASH"]
+    assert [r[6] for r in out] == ["DAWN", "MORNING", "MORNING", "AFTERNOON", "AFTERNOON", "NIGHTIME", "ERROR"]
+    assert out[-1][3] is None and out[-1][4] is None
+    assert out[0][3] == dt.date(2020, 5, 1) and out[0][4] == 5
