@@ -11,6 +11,7 @@ from farebox.plans.layers_sql import (
     REFINED_SQL,
     TRUSTED_GREEN_SQL,
     TRUSTED_YELLOW_SQL,
+    UNION_FEEDS_SQL,
     isnan_sql,
 )
 
@@ -161,3 +162,17 @@ SELECT feed, year, month, count(*) AS rows, count_if(bd) AS bad_distance, count_
        count_if(NOT (bd OR bp OR bt OR bw)) AS kept
 FROM r GROUP BY 1, 2, 3
 """
+
+REFUND_SUMMARY_SQL = f"""
+WITH t AS ({UNION_FEEDS_SQL}),
+r AS (SELECT * FROM t WHERE total_amount < 0),
+c AS (SELECT DISTINCT source, VendorID, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID,
+                      trip_distance, total_amount FROM t WHERE total_amount > 0)
+SELECT r.source AS feed, r.year, r.month, count(*) AS refunds, sum(r.total_amount) AS refunded_amount,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM c WHERE c.source = r.source AND c.VendorID = r.VendorID
+           AND c.pickup_datetime = r.pickup_datetime AND c.dropoff_datetime = r.dropoff_datetime
+           AND c.PULocationID = r.PULocationID AND c.DOLocationID = r.DOLocationID
+           AND c.trip_distance = r.trip_distance AND c.total_amount = -r.total_amount)) AS matched
+FROM r GROUP BY 1, 2, 3
+"""
