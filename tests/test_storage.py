@@ -161,3 +161,19 @@ def test_auto_file_count_grows_with_input(spark, sf001, scratch):
     path = f"{scratch}/auto"
     lake.replace_partitions(raw, path, layers.DEFAULT_PERIODS, files_per_period="auto")
     assert spark.read.parquet(path).count() == raw.count()
+
+
+def test_cli_runs_phases_and_reports_failed_gate(spark, sf001, scratch, monkeypatch):
+    import farebox.__main__ as cli
+    from farebox.plans import phases
+
+    lake_root = f"{scratch}/lake"
+    phases.extract(spark, "green", lake_root, tables_dir=sf001)
+    phases.transform(spark, "green", lake_root)
+    monkeypatch.setattr(cli, "build_session", lambda *a, **k: spark)
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    assert cli.main(["green", "quality_check", "--lake", lake_root]) == 0
+    strict = Q.feed_suite
+    monkeypatch.setattr(Q, "feed_suite", lambda feed, layer="trusted", severity=None:
+                        strict(feed, layer, severity) + [Q.bound("max", "passenger_count", "<", 1)])
+    assert cli.main(["green", "quality_check", "--lake", lake_root]) == 1
