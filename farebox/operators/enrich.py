@@ -23,14 +23,17 @@ def clean_zones(zones: DataFrame) -> DataFrame:
             .select("location_id", "best.borough", "best.zone", "best.Longitude", "best.Latitude"))
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_small: bool | None = None) -> DataFrame:
     """``small`` marked for broadcast if it has at most ``max_rows`` rows.
 
     Counting a lookup is a cheap job; it proves the size bound instead of
     trusting a plan estimate. Above the bound the join shuffles instead.
+    ``known_small`` passes on a count already made.
     """
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    if known_small is None:
+        known_small = small.count() <= max_rows
+    return F.broadcast(small) if known_small else small
 
 
 def _pickup_side(zones: DataFrame) -> DataFrame:
@@ -47,19 +50,19 @@ def _dropoff_side(zones: DataFrame) -> DataFrame:
 
 
 def enrich_pickup(trips: DataFrame, zones: DataFrame, lookup_is_clean: bool = False,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
     """Add pu_longitude, pu_latitude for PULocationID; unknown or NULL ids get NULL."""
     lookup = zones if lookup_is_clean else clean_zones(zones)
-    side = bounded_broadcast(_pickup_side(lookup), max_broadcast_rows)
+    side = bounded_broadcast(_pickup_side(lookup), max_broadcast_rows, known_small)
     out = trips.join(side, trips["PULocationID"] == side["_pu_id"], "left")
     return out.select(*trips.columns, "pu_longitude", "pu_latitude")
 
 
 def enrich_dropoff(trips: DataFrame, zones: DataFrame, lookup_is_clean: bool = False,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS, known_small: bool | None = None) -> DataFrame:
     """Add do_longitude, do_latitude, borough and zone for DOLocationID."""
     lookup = zones if lookup_is_clean else clean_zones(zones)
-    side = bounded_broadcast(_dropoff_side(lookup), max_broadcast_rows)
+    side = bounded_broadcast(_dropoff_side(lookup), max_broadcast_rows, known_small)
     out = trips.join(side, trips["DOLocationID"] == side["_do_id"], "left")
     cols = [c for c in trips.columns if c not in ("borough", "zone")]
     return out.select(*cols, "borough", "zone", "do_longitude", "do_latitude")
@@ -84,8 +87,9 @@ def enrich(trips: DataFrame, zones: DataFrame, on_duplicate: str = "first",
         lookup = zones
     else:
         raise ValueError(f"on_duplicate must be first, keep or error, not {on_duplicate!r}")
-    out = enrich_pickup(trips, lookup, True, max_broadcast_rows)
-    return enrich_dropoff(out, lookup, True, max_broadcast_rows)
+    small = lookup.count() <= max_broadcast_rows
+    out = enrich_pickup(trips, lookup, True, max_broadcast_rows, small)
+    return enrich_dropoff(out, lookup, True, max_broadcast_rows, small)
 
 
 def lookup_duplicates(zones: DataFrame) -> DataFrame:
