@@ -177,3 +177,15 @@ def test_cli_runs_phases_and_reports_failed_gate(spark, sf001, scratch, monkeypa
     monkeypatch.setattr(Q, "feed_suite", lambda feed, layer="trusted", severity=None:
                         strict(feed, layer, severity) + [Q.bound("max", "passenger_count", "<", 1)])
     assert cli.main(["green", "quality_check", "--lake", lake_root]) == 1
+
+
+def test_sized_replacement_empties_and_bounds_files(spark, sf001, scratch):
+    raw = layers.source_raw(spark, sf001, YELLOW)
+    path = f"{scratch}/sized"
+    lake.replace_partitions(raw.where("year = 2019"), path, [(2019, m) for m in range(1, 13)], 3, "zstd")
+    emptied = lake.replace_partitions(raw.where("year = 2019 AND month = 1"), path, [(2019, 1), (2019, 2)], 3, "zstd")
+    assert emptied == [(2019, 2)]
+    stats = {(r[0], r[1]): r for r in rows_of(lake.period_files(spark, path))}
+    assert (2019, 2) not in stats and len(stats) == 11
+    for _, _, rows, files, codec in stats.values():
+        assert 1 <= files <= min(3, rows) and codec == "zstd"
