@@ -91,3 +91,20 @@ def test_label_edges(spark):
     assert [r[6] for r in out] == ["DAWN", "MORNING", "MORNING", "AFTERNOON", "AFTERNOON", "NIGHTIME", "ERROR"]
     assert out[-1][3] is None and out[-1][4] is None
     assert out[0][3] == dt.date(2020, 5, 1) and out[0][4] == 5
+
+
+@pytest.mark.parametrize("sources", [None, ["green"]])
+def test_sql_dashboard_equals_dataframe_reports(spark, sf001, scratch, sources):
+    from farebox.plans import dashboard
+    from farebox.sources import lake
+
+    path = layers.write_refined(layers.source_trusted(spark, sf001, layers.YELLOW),
+                                layers.source_trusted(spark, sf001, layers.GREEN),
+                                spark.read.parquet(f"{sf001}/taxi_zones.parquet"), scratch)
+    refined = lake.scan_layer(spark, path)
+    refined.createOrReplaceTempView("dashboard_trips")
+    for name, report in R.REPORTS.items():
+        got = dashboard.run_report(spark, name, "dashboard_trips", sources)
+        want = report(refined, sources)
+        assert got.columns == want.columns, name
+        assert_same_rows(rows_of(got), rows_of(want), ordered=True)
