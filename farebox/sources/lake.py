@@ -82,7 +82,9 @@ def sized(df: DataFrame, files_per_period: int, periods: int,
     period is still split over n tasks. The shuffle gets an explicit
     partition count, twice the (period, bucket) keys, which adaptive
     execution does not coalesce; two buckets of one period then rarely
-    share a task, so a period normally gets n files.
+    share a task, so a period normally gets n files. Identical rows share a
+    bucket, so write de-duplicated rows this way (as the curated layer does):
+    a record repeated a billion times would otherwise land in one task.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_period))
     n = max(1, 2 * periods * files_per_period)
