@@ -47,3 +47,14 @@ def test_union_feeds_keeps_one_scan_per_feed(spark, sf001):
     text = _explain(df)
     assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 2
     assert "Exchange" not in text
+
+
+def test_feed_suite_reads_the_table_once(spark, sf001):
+    from farebox.operators import quality as Q
+
+    trusted = layers.source_trusted(spark, sf001, YELLOW)
+    row, metrics, fused = Q.suite_metrics(trusted, Q.feed_suite(YELLOW, "trusted"))
+    assert fused and len(metrics) == 7
+    text = _explain(row)
+    assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 1
+    assert "partial_count" in text
