@@ -116,10 +116,3 @@ SELECT source, pickup_datetime, payment_type,
 FROM ({UNION_FEEDS_SQL})
 """
 
-__all__ = [
-    "CONFORM_GREEN_SQL", "HARMONIZED_YELLOW_SQL", "HARMONIZED_GREEN_SQL", "UNION_FEEDS_SQL",
-    "FILTER_VALID_SQL", "FILTER_WINDOW_SQL", "COMPLETE_RAW_YELLOW_SQL", "GREEN_REFINED_SQL",
-    "DISTINCT_TRIPS_SQL", "CURATED_2018_2020_SQL", "PICKUP_ENRICHED_SQL", "DROPOFF_ENRICHED_SQL",
-    "CLEAN_ZONES_SQL", "FANOUT_REFINED_SQL", "LOOKUP_DUPLICATES_SQL", "ZONE_COVERAGE_SQL",
-    "LABELLED_TRIPS_SQL",
-]
