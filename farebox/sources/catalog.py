@@ -41,14 +41,14 @@ def materialize_query(spark: SparkSession, schema: str, table: str, query: DataF
 
 
 def register_table(spark: SparkSession, schema: str, table: str, path: str,
-                   partitioned: bool = False) -> str:
+                   partitioned: bool = False, schema_location: str | None = None) -> str:
     """Register the Parquet layer at ``path`` as the external table ``schema.table``.
 
     An earlier registration under the name is replaced (an external table's
     files are never touched). Partitioned layers get their partition
     folders discovered, so the table never reads as empty.
     """
-    create_schema(spark, schema)
+    create_schema(spark, schema, schema_location)
     name = f"{_check(schema)}.{_check(table)}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
