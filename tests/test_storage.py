@@ -125,9 +125,11 @@ def test_jdbc_partitioned_read_equals_single_read(spark, sf001):
                           lower_bound=1, upper_bound=12, num_partitions=4)
     assert many.rdd.getNumPartitions() == 4
     assert_same_rows(rows_of(one), rows_of(many))
-    # A rerun replaces the table, never appends.
+    # A rerun replaces the table, never appends, and leaves no staging table behind.
     J.export_years(spark, sf001, url)
     assert jdbc.jdbc_read(spark, url, table="analytics.trip_data").count() == one.count()
+    with pytest.raises(Exception):
+        jdbc.jdbc_read(spark, url, table="analytics.trip_data_staging").count()
 
 
 def test_end_to_end_blocks_on_failed_check(spark, sf001, scratch, monkeypatch):
