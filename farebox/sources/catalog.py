@@ -26,17 +26,16 @@ def materialize_query(spark: SparkSession, schema: str, table: str, query: DataF
     """Store a query's result as ``schema.table``; returns the qualified name.
 
     The schema is created if missing. An existing table is left as it is
-    unless ``drop_on_create``, in which case it is dropped and stored anew.
+    unless ``drop_on_create``, in which case it is replaced by the new rows
+    in one write.
     ``query`` is a DataFrame or SQL text.
     """
     create_schema(spark, schema, location)
     name = f"{_check(schema)}.{_check(table)}"
-    if drop_on_create:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    if spark.catalog.tableExists(name):
+    if not drop_on_create and spark.catalog.tableExists(name):
         return name
     df = spark.sql(query) if isinstance(query, str) else query
-    df.write.format("parquet").saveAsTable(name)
+    df.write.format("parquet").mode("overwrite" if drop_on_create else "errorifexists").saveAsTable(name)
     return name
 
 
