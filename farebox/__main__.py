@@ -5,6 +5,7 @@
     python -m farebox yellow transform --lake /lake
     python -m farebox yellow quality_check --lake /lake
     python -m farebox trip_data transform --lake /lake --zones-csv /aux/lat_lon.csv
+    python -m farebox curated transform --lake /lake --input-gb 20000
 
 A failed blocking quality check exits with status 1.
 """
@@ -29,8 +30,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--landing", help="landing folder for fetched files")
     p.add_argument("--zones-csv", help="zone lookup text file")
     p.add_argument("--master", help="Spark master, e.g. local[8]")
+    p.add_argument("--input-gb", type=float,
+                   help="size of the data the phase reads, to size shuffle partitions (about 256 MB each)")
     args = p.parse_args(argv)
-    spark = build_session(f"farebox-{args.entity}-{args.phase}", master=args.master)
+    input_bytes = int(args.input_gb * 2 ** 30) if args.input_gb else None
+    spark = build_session(f"farebox-{args.entity}-{args.phase}", master=args.master, input_bytes=input_bytes)
     try:
         if args.phase == "extract":
             print(phases.extract(spark, args.entity, args.lake, args.tables, args.source_root, args.landing))
