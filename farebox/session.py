@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -84,31 +86,23 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/farebox/{label}-{uuid.uuid4().hex[:12]}"
 
 
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``farebox`` importable in executor Python workers, once per application.
 
-    Jobs that run Python in tasks (fetching files, reading footers) import
-    this package there. The package is zipped into the shared checkpoint
-    folder and added with ``addPyFile``, so executors started anywhere get it.
+    Jobs that run Python in tasks import this package there. The driver zips it
+    into a temporary folder of its own and ``addPyFile`` sends the archive to
+    every executor, so no folder has to be shared.
     """
-    import os
-    import shutil
-
-    import farebox
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(farebox.__file__))
-    target = run_folder(spark, "pyfiles")
-    local = target[5:] if target.startswith("file:") else target
-    if "://" in local:
-        raise RuntimeError("ship the farebox package with --py-files when the checkpoint folder is remote")
-    os.makedirs(local, exist_ok=True)
-    archive = shutil.make_archive(f"{local}/farebox", "zip", os.path.dirname(package_dir), "farebox")
-    sc.addPyFile(archive)
+    package_dir = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="farebox-package-")) / "farebox.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package_dir.rglob("*.py")):
+            out.write(source, source.relative_to(package_dir.parent))
+    sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
