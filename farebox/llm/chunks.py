@@ -30,8 +30,10 @@ def chunk_of(count: int, *columns: str) -> Column:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit numbers."""
-    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
+    x = x ^ x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return x
 
 
 def bucket_edges(keys: np.ndarray, count: int) -> np.ndarray:

@@ -32,10 +32,10 @@ LENGTH = 50
 #: Bytes of the pieces that bring equal strings together.
 GRAM = 20
 #: Bytes of segments whose transform is made at once; one piece's segments stay together.
-BATCH = 1 << 20
+BATCH = 1 << 18
 #: Distinct repeated texts that may be broadcast.
 BROADCAST_TEXTS = 1_000_000
-_BLOCK = 1 << 16
+_BLOCK = 1 << 14
 
 
 def hashed(data: np.ndarray, at: np.ndarray | None, length: int) -> np.ndarray:
@@ -46,7 +46,11 @@ def hashed(data: np.ndarray, at: np.ndarray | None, length: int) -> np.ndarray:
     for k, offset in enumerate([*range(0, length - 8, 8), length - 8]):
         part = words[offset:offset + n] if at is None else words[at + offset]
         part = part * np.uint64((0x9E3779B97F4A7C15 * (2 * k + 1) | 1) % (1 << 64))
-        out = part if out is None else (out ^ out >> np.uint64(29)) + part
+        if out is None:
+            out = part
+        else:
+            out ^= out >> np.uint64(29)
+            out += part
     return mix(out)
 
 
@@ -86,6 +90,16 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int = LENGTH):
     return mix(piece[real]), first[real], last[real], text[real]
 
 
+def sorting(key: np.ndarray, width: int) -> np.ndarray:
+    """Order of ``key``, numbers of at most ``width`` bits; sorts key and place as one number if both fit."""
+    bits = len(key).bit_length()
+    if width + bits > 64:
+        return np.argsort(key)
+    placed = key << np.uint64(bits) | np.arange(len(key), dtype=np.uint64)
+    placed.sort()
+    return (placed & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
 def transform_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """For every position of the 0-terminated strings in ``data``, a number equal for equal ``length``-byte strings.
 
@@ -95,11 +109,11 @@ def transform_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     n = len(data)
     owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     left = starts[owner + 1] - np.arange(n)  # with the terminator
-    # Sort the suffixes by their first 8 bytes, then 16, and so on; ended ones by string.
-    words = np.ndarray((n,), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,)).byteswap()
-    shift = np.uint64(8) * np.maximum(8 - left, 0).astype(np.uint64)
-    key, depth = words >> shift << shift, 8
-    order = np.argsort(key)
+    # Sort the suffixes by their first 5 bytes, then 10, and so on; ended ones by string.
+    words = np.ndarray((n,), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,)).byteswap() >> np.uint64(24)
+    shift = np.uint64(8) * np.maximum(5 - left, 0).astype(np.uint64)
+    key, depth, bits = words >> shift << shift, 5, n.bit_length()
+    order = sorting(key, 40)
     while True:
         ordered = key[order]
         rank = np.empty(n, np.int64)
@@ -108,20 +122,23 @@ def transform_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
             break
         ended = left <= depth
         following = np.where(ended, owner, rank[np.minimum(np.arange(n) + depth, n - 1)])
-        key = rank.astype(np.uint64) << np.uint64(32) | following.astype(np.uint64)
-        order, depth = np.argsort(key), 2 * depth
+        key = (rank << bits | following).astype(np.uint64)
+        order, depth = sorting(key, 2 * bits), 2 * depth
     before = data[order - 1]  # the transform
     # Row r begins with a character put in front of the suffix in row extended[r].
-    extended = np.argsort(before, kind="stable")
+    extended = np.argsort(before, kind="stable").astype(np.int32)
     head = data[order]
     border = np.r_[True, head[1:] != head[:-1]] | (head == 0)
     open_rows = np.flatnonzero(~border)
     here, above = extended[open_rows], extended[open_rows - 1]
     for _ in range(length - 1):
         interval = np.cumsum(border, dtype=np.int32)
-        new = interval[here] != interval[above]
+        new = interval.take(here) != interval.take(above)
+        if not new.any():
+            continue
         border[open_rows[new]] = True
-        open_rows, here, above = open_rows[~new], here[~new], above[~new]
+        same = ~new
+        open_rows, here, above = open_rows[same], here[same], above[same]
         if not len(open_rows):
             break
     groups = np.empty(n, np.int64)
