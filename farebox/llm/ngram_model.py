@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.chunks import (
-    bucket_edges, chunk_count, chunk_of, mix, pack, pack_sorted, unpack, unpack_sorted,
+    CHUNK_BYTES, bucket_edges, chunk_count, chunk_of, mix, pack, pack_sorted, unpack, unpack_sorted,
 )
 from farebox.llm.tables import fold, table, texts
 from farebox.session import run_folder, ship_package
@@ -41,6 +41,15 @@ _END = np.uint64(0x5E17D)
 _START = np.uint64(0x57A27)
 
 
+def squeeze(counts: np.ndarray) -> bytes:
+    """Counts in few bytes, so that a batch of long texts stays small."""
+    return pa.compress(pack(counts), "zstd", asbytes=True)
+
+
+def spread(data: bytes, size: int) -> np.ndarray:
+    return unpack(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint64)
+
+
 def word_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of a text's words and its end (odd), and of each with the word before it (even)."""
     words = text.encode("utf-8", "replace").lower().split()  # bytes: only A-Z change, only ASCII space separates
@@ -111,7 +120,7 @@ def place_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
     counts; ``part`` tells training counts (0) from those without the tuning
     documents (1, only for these documents) and from totals (2).
     """
-    out = {"part": [], "id": [], "fold": [], "words": [], "pairs": [], "first": []}
+    out = {"part": [], "id": [], "fold": [], "size": [], "words": [], "pairs": [], "first": []}
 
     def add(*values):
         for column, value in zip(out.values(), values):
@@ -119,7 +128,7 @@ def place_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
 
     if not docs.num_rows:
         sums = np.sum([np.frombuffer(x, np.uint64) for x in counts["trained"].to_pylist()], axis=0, dtype=np.uint64)
-        add(2, None, None, sums.tobytes(), b"", 0)
+        add(2, None, None, 0, sums.tobytes(), b"", 0)
     else:
         held, keys, distinct, places = chunk_keys(docs)
         answers = counts.sort_by("bucket")
@@ -130,16 +139,16 @@ def place_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
             n = len(single)
             for part, source in ((0, trained), (1, reduced))[:1 + (in_fold == TUNING)]:
                 found = source[places[at:at + 1 + 2 * n]]
-                add(part, int(doc_id), int(in_fold),
-                    pack(found[1:n + 1]), pack(found[n + 1:]), int(found[0]))
+                add(part, int(doc_id), int(in_fold), n,
+                    squeeze(found[1:n + 1]), squeeze(found[n + 1:]), int(found[0]))
             at += 1 + 2 * n
-    kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.int64())
+    kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.int64())
     return pa.table({k: pa.array(v, t) for (k, v), t in zip(out.items(), kinds)})
 
 
-def estimates(words: bytes, pairs: bytes, first: int, total: int, vocabulary: int):
+def estimates(size: int, words: bytes, pairs: bytes, first: int, total: int, vocabulary: int):
     """The three probabilities of each word of a text, the level of its context count, and its word counts."""
-    single, both = unpack(words, np.uint64).astype(float), unpack(pairs, np.uint64).astype(float)
+    single, both = spread(words, size).astype(float), spread(pairs, size).astype(float)
     before = np.r_[float(first), single[:-1]]
     p = np.stack([both / np.maximum(before, 1), single / max(total, 1), np.full(len(single), 1 / (vocabulary + 1))])
     return p, np.log2(before + 1).astype(np.int64), single
@@ -185,7 +194,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     clean, no_id = texts(docs), F.lit(2 ** 63 - 1)
-    chunks = chunk_count(clean)
+    chunks = chunk_count(clean, CHUNK_BYTES // 2)
     grouped = clean.select(F.coalesce("doc_id", no_id).alias("id"), "text", fold(FOLDS).cast("int").alias("fold"),
                            chunk_of(chunks, "doc_id", "text"))
     counted = grouped.groupBy("chunk").applyInArrow(
@@ -193,9 +202,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
     answers = counted.groupBy("bucket").applyInArrow(
         sum_bucket, "chunk int, bucket int, trained binary, tuning binary")
     placed = grouped.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        place_counts, "part int, id bigint, fold int, words binary, pairs binary, first bigint")
+        place_counts, "part int, id bigint, fold int, size bigint, words binary, pairs binary, first bigint")
     folder = run_folder(spark, "word-counts")
-    placed.write.option("compression", "zstd").parquet(folder)
+    placed.write.option("compression", "none").parquet(folder)
     known = spark.read.parquet(folder)
     sums = known.where("part = 2").select("words").first()
     total, vocabulary, tuned_total, tuned_vocabulary = (
@@ -206,14 +215,14 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [estimates(w, b, f, tuned_total, tuned_vocabulary) for w, b, f in zip(batch.words, batch.pairs, batch["first"])]
+            found = [estimates(*text, tuned_total, tuned_vocabulary) for text in batch.itertuples(index=False)]
             if found:
                 yield (pd.DataFrame({"level": np.concatenate([x[1] for x in found]),
                                      "pair": np.concatenate([steps(x[0][0]) for x in found]),
                                      "word": np.concatenate([steps(x[0][1]) for x in found])})
                        .value_counts().reset_index(name="n"))
 
-    counts = (known.where("part = 1").select("words", "pairs", "first")
+    counts = (known.where("part = 1").select("size", "words", "pairs", "first")
               .mapInPandas(cells, "level bigint, pair bigint, word bigint, n bigint")
               .groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas())
     weights = learn_weights(counts.sort_values(["level", "pair", "word"]), tuned_vocabulary)
@@ -221,8 +230,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, in_fold, w, b, first in batch.itertuples(index=False):
-                p, level, single = estimates(w, b, first, total, vocabulary)
+            for doc_id, in_fold, *text in batch.itertuples(index=False):
+                p, level, single = estimates(*text, total, vocabulary)
                 rows.append((doc_id, in_fold == HELD_OUT, len(single), int((single > 0).sum()), total,
                              float(np.log10((single + 0.5) / (total + 0.5 * (vocabulary + 1))).sum()),
                              float(np.log10((weights[level].T * p).sum(axis=0)).sum())))
@@ -230,7 +239,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pd.DataFrame(rows, columns=SCORED)
 
     kinds = ("bigint", "boolean", "bigint", "bigint", "bigint", "double", "double")
-    return (known.where("part = 0").select("id", "fold", "words", "pairs", "first")
+    return (known.where("part = 0").select("id", "fold", "size", "words", "pairs", "first")
             .mapInPandas(score, ", ".join(map(" ".join, zip(SCORED, kinds))))
             .withColumn("doc_id", F.nullif("doc_id", no_id)))
 

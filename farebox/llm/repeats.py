@@ -4,7 +4,8 @@ Repeats are found on the Burrows-Wheeler transform of the text. All strings of o
 length that occur are intervals of its sorted suffixes; putting a character in
 front of each gives the intervals of the next length. Going on in this way from
 the empty string derives common prefixes by increasing length, and it stops at
-the least length that counts as a repeat.
+the least length that counts as a repeat. Once strings of a few characters are
+told apart, as many are put in front at once.
 
 A transform of a whole corpus does not fit one task. Two equal strings of that
 length hold the same characters, so both have the same smallest ``GRAM``-byte piece
@@ -36,6 +37,8 @@ BATCH = 1 << 18
 #: Distinct repeated texts that may be broadcast.
 BROADCAST_TEXTS = 1_000_000
 _BLOCK = 1 << 14
+#: Characters put in front of an interval at once, after the first ones.
+_STRIDE = 7
 
 
 def hashed(data: np.ndarray, at: np.ndarray | None, length: int) -> np.ndarray:
@@ -90,14 +93,26 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int = LENGTH):
     return mix(piece[real]), first[real], last[real], text[real]
 
 
-def sorting(key: np.ndarray, width: int) -> np.ndarray:
-    """Order of ``key``, numbers of at most ``width`` bits; sorts key and place as one number if both fit."""
+def ranked(key: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of ``key``, numbers of at most ``width`` bits, and each one's rank, the same for equal ones.
+
+    Key and place are sorted as one number if both fit into 64 bits.
+    """
     bits = len(key).bit_length()
     if width + bits > 64:
-        return np.argsort(key)
-    placed = key << np.uint64(bits) | np.arange(len(key), dtype=np.uint64)
-    placed.sort()
-    return (placed & np.uint64((1 << bits) - 1)).astype(np.int64)
+        order = np.argsort(key)
+        ordered = key[order]
+    else:
+        ordered = key << np.uint64(bits)
+        ordered |= np.arange(len(key), dtype=np.uint64)
+        ordered.sort()
+        order = (ordered & np.uint64((1 << bits) - 1)).astype(np.intp)
+        ordered >>= np.uint64(bits)
+    rank = np.empty(len(key), np.uint32)
+    steps = np.zeros(len(key), np.uint32)
+    np.cumsum(ordered[1:] != ordered[:-1], out=steps[1:])
+    rank[order] = steps
+    return order, rank
 
 
 def transform_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -112,35 +127,29 @@ def transform_groups(data: np.ndarray, starts: np.ndarray, length: int) -> np.nd
     # Sort the suffixes by their first 5 bytes, then 10, and so on; ended ones by string.
     words = np.ndarray((n,), "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,)).byteswap() >> np.uint64(24)
     shift = np.uint64(8) * np.maximum(5 - left, 0).astype(np.uint64)
-    key, depth, bits = words >> shift << shift, 5, n.bit_length()
-    order = sorting(key, 40)
-    while True:
-        ordered = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.r_[0, ordered[1:] != ordered[:-1]])
-        if rank[order[-1]] == n - 1:
-            break
-        ended = left <= depth
-        following = np.where(ended, owner, rank[np.minimum(np.arange(n) + depth, n - 1)])
-        key = (rank << bits | following).astype(np.uint64)
-        order, depth = sorting(key, 2 * bits), 2 * depth
+    depth, bits = 5, n.bit_length()
+    order, rank = ranked(words >> shift << shift, 40)
+    while rank[order[-1]] < n - 1:
+        following = np.r_[rank[depth:], np.zeros(min(depth, n), np.uint32)]
+        ended = np.flatnonzero(left <= depth)
+        following[ended] = owner[ended]
+        order, rank = ranked(rank.astype(np.uint64) << np.uint64(bits) | following, 2 * bits)
+        depth *= 2
     before = data[order - 1]  # the transform
     # Row r begins with a character put in front of the suffix in row extended[r].
     extended = np.argsort(before, kind="stable").astype(np.int32)
     head = data[order]
     border = np.r_[True, head[1:] != head[:-1]] | (head == 0)
-    open_rows = np.flatnonzero(~border)
-    here, above = extended[open_rows], extended[open_rows - 1]
-    for _ in range(length - 1):
+    further = extended
+    for _ in range(_STRIDE - 1):
+        further = extended.take(further)
+    wide, single = divmod(max(0, length - _STRIDE), _STRIDE)
+    open_rows = np.flatnonzero(~border).astype(np.int32)
+    for step in [extended] * (min(length, _STRIDE) - 1) + [further] * wide + [extended] * single:
         interval = np.cumsum(border, dtype=np.int32)
-        new = interval.take(here) != interval.take(above)
-        if not new.any():
-            continue
+        new = interval.take(step.take(open_rows)) != interval.take(step.take(open_rows - 1))
         border[open_rows[new]] = True
-        same = ~new
-        open_rows, here, above = open_rows[same], here[same], above[same]
-        if not len(open_rows):
-            break
+        open_rows = open_rows[~new]
     groups = np.empty(n, np.int64)
     groups[order] = np.cumsum(border) - 1
     return groups
