@@ -11,6 +11,7 @@ the layer read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,16 +99,20 @@ def source_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ layer writers
 
 def load_raw(landed: DataFrame, feed: FeedSpec, root: str,
-             periods: tuple[tuple[int, int], ...] = DEFAULT_PERIODS) -> str:
+             periods: Iterable[tuple[int, int]] | None = None) -> str:
     """Conform landed rows and replace their periods in ``raw/<feed>``.
 
-    Only the listed periods are rewritten, and a listed period with no rows
-    is emptied, so rerunning never appends copies.
+    Without ``periods``, those of 2018-01 to 2022-12 that have rows are
+    rewritten. A period that is named and has no rows is emptied; all others
+    stay, so rerunning never appends copies and never removes other months.
     """
-    first, last = min(periods), max(periods)
-    rows = raw_rows(landed, feed, first, last)
     path = lake.layer_path(root, "raw", feed.name)
-    lake.replace_partitions(rows.where(_in_periods(periods)), path, periods)
+    if periods is None:
+        lake.replace_partitions(raw_rows(landed, feed), path)
+    else:
+        periods = sorted(periods)
+        rows = raw_rows(landed, feed, periods[0], periods[-1])
+        lake.replace_partitions(rows.where(_in_periods(periods)), path, periods)
     return path
 
 
@@ -116,15 +121,28 @@ def _in_periods(periods):
     return (F.col("year") * 100 + F.col("month")).isin(keys)
 
 
-def write_trusted(raw: DataFrame, feed: FeedSpec, root: str) -> str:
-    """Trusted table of one feed, unpartitioned as the dashboards read it."""
-    return lake.write_layer(trusted_rows(raw, feed), root, "trusted", feed.name)
+def _write_periods(rows: Callable[..., DataFrame], inputs: list[DataFrame], root: str, layer: str, entity: str,
+                   periods: Iterable[tuple[int, int]] | None) -> str:
+    """Write ``rows(*inputs)`` by period: the whole layer, or only the named periods of it."""
+    if periods is None:
+        return lake.write_layer(rows(*inputs), root, layer, entity, partition_by=lake.PERIOD)
+    periods = list(periods)
+    path = lake.layer_path(root, layer, entity)
+    lake.replace_partitions(rows(*(df.where(_in_periods(periods)) for df in inputs)), path, periods)
+    return path
+
 
+def write_trusted(raw: DataFrame, feed: FeedSpec, root: str,
+                  periods: Iterable[tuple[int, int]] | None = None) -> str:
+    """Trusted table of one feed, partitioned by file period; with ``periods``, only these are rewritten."""
+    return _write_periods(lambda df: trusted_rows(df, feed), [raw], root, "trusted", feed.name, periods)
 
-def write_refined(trusted_yellow: DataFrame, trusted_green: DataFrame, zones: DataFrame,
-                  root: str, on_duplicate: str = "first") -> str:
-    return lake.write_layer(refined_rows(trusted_yellow, trusted_green, zones, on_duplicate),
-                            root, "refined", "trip_data")
+
+def write_refined(trusted_yellow: DataFrame, trusted_green: DataFrame, zones: DataFrame, root: str,
+                  on_duplicate: str = "first", periods: Iterable[tuple[int, int]] | None = None) -> str:
+    """Refined table, partitioned by file period; with ``periods``, only these are rewritten."""
+    return _write_periods(lambda y, g: refined_rows(y, g, zones, on_duplicate), [trusted_yellow, trusted_green],
+                          root, "refined", "trip_data", periods)
 
 
 def write_curated(raw_yellow: DataFrame, raw_green: DataFrame, root: str,
@@ -181,7 +199,7 @@ def build_refined(spark: SparkSession, tables_dir: str, lake_root: str | None =
     root = lake_root_for(spark, lake_root)
     path = write_refined(source_trusted(spark, tables_dir, YELLOW), source_trusted(spark, tables_dir, GREEN),
                          read_zones(spark, tables_dir), root)
-    return lake.scan_layer(spark, path)
+    return lake.scan_layer(spark, path).select(source_refined(spark, tables_dir).columns)
 
 
 def build_curated(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:

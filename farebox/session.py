@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffles start with many partitions and small ones are merged: an aggregate's are never split later.
+    "spark.sql.shuffle.partitions": "2000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
@@ -38,7 +40,7 @@ def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict
     execution then coalesces partitions that come out small. Scan splits use
     the same target.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = max(int(DEFAULT_CONF["spark.sql.shuffle.partitions"]), -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,55 +74,68 @@ def _period_condition(periods: list[tuple[int, int]]):
     return period_key().isin(sorted({y * 100 + m for y, m in periods}))
 
 
-def sized(df: DataFrame, files_per_period: int, periods: int,
-          partition_by: tuple[str, ...] = PERIOD) -> DataFrame:
-    """Spread each period over at most ``files_per_period`` write tasks.
+def sized(df: DataFrame, files_per_period: int, periods: list[tuple[int, int]]) -> DataFrame:
+    """Spread each of ``periods`` over ``files_per_period`` write tasks of its own.
 
     Rows go to one of n buckets by a hash of their whole content, so the
     layout is deterministic (a rerun task writes the same rows) and a hot
-    period is still split over n tasks. The shuffle gets an explicit
-    partition count, twice the (period, bucket) keys, which adaptive
-    execution does not coalesce; two buckets of one period then rarely
-    share a task, so a period normally gets n files. Identical rows share a
-    bucket, so write de-duplicated rows this way (as the curated layer does):
-    a record repeated a billion times would otherwise land in one task.
+    period is still split over n tasks. Each bucket is a shuffle partition
+    named by number, so no two share a task and a period has n files unless a
+    bucket gets no row. Identical rows share a bucket, so write de-duplicated
+    rows this way (as the curated layer does): a record repeated a billion
+    times would otherwise land in one task.
     """
+    months = [y * 12 + m for y, m in periods]
+    first = min(months)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_period))
-    n = max(1, 2 * periods * files_per_period)
-    return df.repartition(n, *[F.col(c) for c in partition_by], salt)
+    bucket = (F.col("year") * 12 + F.col("month") - first) * files_per_period + salt
+    return df.repartitionById((max(months) - first + 1) * files_per_period, bucket.cast("int"))
 
 
 # Target size of one written file when the file count is derived from the input.
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files ``df`` reads, from the file system's listing."""
-    import pyarrow.fs as pafs
+def input_bytes(df: DataFrame, periods: Iterable[tuple[int, int]] | None = None) -> int:
+    """Total size of the files ``df`` reads; of a partitioned layer, only those of ``periods`` if given.
 
-    total = 0
+    Sizes come from one listing of each folder, not from a request for each file.
+    """
+    from urllib.parse import unquote
+
+    wanted = None if periods is None else {(int(y), int(m)) for y, m in periods}
+    folders: dict[str, set[str]] = {}
     for f in df.inputFiles():
-        if "://" in f and not f.startswith("file:"):
-            fs, p = pafs.FileSystem.from_uri(f)
-        else:
-            fs, p = pafs.LocalFileSystem(), f.split(":", 1)[1] if f.startswith("file:") else f
-            while p.startswith("//"):
-                p = p[1:]
-        total += fs.get_file_info(p).size or 0
+        period = re.search(r"/year=(\d+)/month=(\d+)/", f)
+        if wanted is None or period is None or (int(period[1]), int(period[2])) in wanted:
+            folder, name = unquote(f).rsplit("/", 1)
+            folders.setdefault(folder, set()).add(name)
+    jvm, total = df.sparkSession._jvm, 0
+    conf = df.sparkSession._jsc.hadoopConfiguration()
+    for folder, names in folders.items():
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        for status in path.getFileSystem(conf).listStatus(path):
+            if status.getPath().getName() in names:
+                total += status.getLen()
     return total
 
 
-def files_for(df: DataFrame, periods: int, target_file_bytes: int = TARGET_FILE_BYTES, minimum: int = 1) -> int:
+def files_for(df: DataFrame, periods: Iterable[tuple[int, int]], target_file_bytes: int = TARGET_FILE_BYTES,
+              minimum: int = 1) -> int:
     """Files per period so that an average period's files are about ``target_file_bytes``."""
-    per_period = input_bytes(df) / max(1, periods)
+    periods = list(periods)
+    per_period = input_bytes(df, periods) / max(1, len(periods))
     return max(minimum, -(-int(per_period) // target_file_bytes))
 
 
-def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, int]],
+def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, int]] | None = None,
                        files_per_period: int | str | None = None,
                        compression: str | None = None) -> list[tuple[int, int]]:
     """Rewrite the listed (year, month) periods of a layer and leave all others.
 
+    Without a list, the periods that ``df`` has rows of are replaced and no
+    period is emptied.
+
     Rows of the listed periods replace those periods (dynamic partition
     overwrite). A listed period that receives no rows is emptied, since a
     dynamic overwrite alone would leave its old files. Which periods got
@@ -132,6 +146,12 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
     ``"auto"`` derives it from the size of the files the input reads, for
     inputs too large for a fixed small count.
     """
+    if periods is None:
+        if files_per_period:
+            raise ValueError("name the periods to write them in a given number of files")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD)
+        (writer.option("compression", compression) if compression else writer).parquet(path)
+        return []
     listed = sorted(set((int(y), int(m)) for y, m in periods))
     in_list = _period_condition(listed)
     obs = Observation("written_periods")
@@ -142,9 +162,9 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
     )
     out = observed.where(in_list)
     if files_per_period == "auto":
-        files_per_period = files_for(df, len(listed))
+        files_per_period = files_for(df, listed)
     if files_per_period:
-        out = sized(out, files_per_period, len(listed))
+        out = sized(out, files_per_period, listed)
     writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*PERIOD))
     if compression:

@@ -7,7 +7,7 @@ from farebox.session import checkpoint_root, run_folder, sized_conf
 
 def test_sized_conf_grows_with_input():
     small, big = sized_conf(10 * 2 ** 20), sized_conf(100 * 2 ** 40)
-    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(small["spark.sql.shuffle.partitions"]) == 2000
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 * 2 ** 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 * 2 ** 20)
 

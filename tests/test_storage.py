@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import os
 
 import pytest
@@ -152,14 +154,17 @@ def test_phases_chain_matches_one_plan(spark, sf001, scratch):
         phases.transform(spark, entity, scratch)
         assert all(r["passed"] or r["severity"] == "warn" for r in phases.quality_check(spark, entity, scratch).collect())
     path = phases.transform(spark, "trip_data", scratch, tables_dir=sf001)
-    assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(layers.source_refined(spark, sf001)))
+    expected = layers.source_refined(spark, sf001)
+    assert_same_rows(rows_of(spark.read.parquet(path).select(expected.columns)), rows_of(expected))
     phases.quality_check(spark, "trip_data", scratch)
 
 
 def test_auto_file_count_grows_with_input(spark, sf001, scratch):
     raw = lake.scan_layer(spark, layers.load_raw(layers.read_feed(spark, sf001, YELLOW), YELLOW, scratch))
     assert lake.input_bytes(raw) > 0
-    assert lake.files_for(raw, 60, target_file_bytes=1) > lake.files_for(raw, 60, target_file_bytes=10 ** 12) == 1
+    assert lake.files_for(raw, layers.DEFAULT_PERIODS, 1) > lake.files_for(raw, layers.DEFAULT_PERIODS, 10 ** 12) == 1
+    one = lake.input_bytes(raw, [(2019, 3)])
+    assert 0 < one < lake.input_bytes(raw) / 20
     path = f"{scratch}/auto"
     lake.replace_partitions(raw, path, layers.DEFAULT_PERIODS, files_per_period="auto")
     assert spark.read.parquet(path).count() == raw.count()
@@ -191,3 +196,30 @@ def test_sized_replacement_empties_and_bounds_files(spark, sf001, scratch):
     assert (2019, 2) not in stats and len(stats) == 11
     for _, _, rows, files, codec in stats.values():
         assert 1 <= files <= min(3, rows) and codec == "zstd"
+
+
+def test_one_month_leaves_the_others_as_they_are(spark, sf001, scratch):
+    from farebox.plans import phases
+
+    def files(layer, entity):
+        folder = Path(lake.layer_path(scratch, layer, entity))
+        return {str(p.relative_to(folder)) for p in folder.rglob("*.parquet")}
+
+    def steps(**chosen):
+        first = (chosen.get("periods") or [None])[0]
+        for feed in ("yellow", "green"):
+            phases.extract(spark, feed, scratch, sf001, **({"first": first, "last": first} if first else {}))
+            phases.transform(spark, feed, scratch, **chosen)
+        phases.transform(spark, "trip_data", scratch, sf001, **chosen)
+        phases.transform(spark, "curated", scratch, **chosen)
+
+    names = [("raw", "yellow"), ("trusted", "green"), ("refined", "trip_data"), ("curated", "trip_data")]
+    steps()
+    before = {n: (files(*n), lake.scan_layer(spark, lake.layer_path(scratch, *n)).count()) for n in names}
+    steps(periods=[(2019, 3)])
+    for n in names:
+        changed = before[n][0] ^ files(*n)
+        assert changed and all("year=2019/month=3/" in f for f in changed)
+        assert lake.scan_layer(spark, lake.layer_path(scratch, *n)).count() == before[n][1]
+    sizes = lake.period_files(spark, lake.layer_path(scratch, "curated", "trip_data")).where("rows >= 30").collect()
+    assert sizes and {r["files"] for r in sizes} == {5}
