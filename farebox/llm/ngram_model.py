@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.chunks import (
-    CHUNK_BYTES, bucket_edges, chunk_count, chunk_of, mix, pack, pack_sorted, unpack, unpack_sorted,
+    bucket_edges, chunk_count, chunk_of, mix, pack, pack_sorted, unpack, unpack_sorted,
 )
 from farebox.llm.tables import fold, table, texts
 from farebox.session import run_folder, ship_package
@@ -37,6 +37,8 @@ TUNING = 0
 STEPS = 4
 SCORED = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 _NEVER = -64 * STEPS
+#: Keys have 55 bits of a hash and one that marks words; the rest is zero and costs nothing to send.
+_HASH, _WORD = np.uint64((1 << 64) - (1 << 9)), np.uint64(1 << 8)
 _END = np.uint64(0x5E17D)
 _START = np.uint64(0x57A27)
 
@@ -51,17 +53,17 @@ def spread(data: bytes, size: int) -> np.ndarray:
 
 
 def word_keys(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of a text's words and its end (odd), and of each with the word before it (even)."""
+    """Hashes of a text's words and its end, marked as words, and of each with the word before it."""
     words = text.encode("utf-8", "replace").lower().split()  # bytes: only A-Z change, only ASCII space separates
     single = np.array([*map(xxhash.xxh64_intdigest, words), _END], np.uint64)
     before = np.r_[_START, single[:-1]]
     pairs = mix(mix(before) + single)
-    return single | np.uint64(1), pairs & ~np.uint64(1)
+    return single & _HASH | _WORD, pairs & _HASH
 
 
 def start_key() -> np.uint64:
     """Key under which texts are counted, as the context of their first words."""
-    return mix(np.array([_START], np.uint64))[0] & ~np.uint64(1)
+    return mix(np.array([_START], np.uint64))[0] & _HASH
 
 
 def chunk_keys(table: pa.Table) -> tuple[pd.DataFrame, list, np.ndarray, np.ndarray]:
@@ -79,16 +81,16 @@ def count_chunk(buckets: int):
         docs, keys, distinct, places = chunk_keys(table)
         lengths = np.array([1 + 2 * len(single) for single, _ in keys])
         of = np.repeat(docs.fold.to_numpy(), lengths)
-        trained = np.bincount(places[of != HELD_OUT], minlength=len(distinct)).astype(np.uint32)
-        tuning = np.bincount(places[of == TUNING], minlength=len(distinct)).astype(np.uint32)
+        trained = np.bincount(places[of != HELD_OUT], minlength=len(distinct)).astype(np.uint64)
+        tuning = np.bincount(places[of == TUNING], minlength=len(distinct)).astype(np.uint64)
         edges = bucket_edges(distinct, buckets)
         spans = [(b, s, e) for b, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
         return pa.table({
             "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
             "chunk": pa.array([int(docs.chunk[0])] * len(spans), pa.int32()),
             "keys": pa.array([pack_sorted(distinct[s:e]) for _, s, e in spans], pa.binary()),
-            "trained": pa.array([pack(trained[s:e]) for _, s, e in spans], pa.binary()),
-            "tuning": pa.array([pack(tuning[s:e]) for _, s, e in spans], pa.binary())})
+            "trained": pa.array([squeeze(trained[s:e]) for _, s, e in spans], pa.binary()),
+            "tuning": pa.array([squeeze(tuning[s:e]) for _, s, e in spans], pa.binary())})
 
     return run
 
@@ -100,15 +102,16 @@ def sum_bucket(table: pa.Table) -> pa.Table:
     distinct, places = np.unique(np.concatenate(parts), return_inverse=True)
     totals, answers = [], []
     for name in ("trained", "tuning"):
-        counts = np.concatenate([unpack(x, np.uint32) for x in rows[name]])
+        counts = np.concatenate([spread(x, len(part)) for x, part in zip(rows[name], parts)])
         totals.append(np.bincount(places, weights=counts, minlength=len(distinct)).astype(np.uint64))
         at = np.cumsum([0, *map(len, parts)])
-        answers.append([pack(totals[-1][places[s:e]]) for s, e in zip(at, at[1:])])
-    words = (distinct & np.uint64(1)).astype(bool)
+        answers.append([squeeze(totals[-1][places[s:e]]) for s, e in zip(at, at[1:])])
+    words = distinct & _WORD > 0
     sums = np.array([f(x[words]) for x in (totals[0], totals[0] - totals[1]) for f in (np.sum, np.count_nonzero)], np.uint64)
     bucket = rows["bucket"][0]
     return pa.table({"chunk": pa.array([*rows["chunk"], -1], pa.int32()),
                      "bucket": pa.array([bucket] * (len(parts) + 1), pa.int32()),
+                     "size": pa.array([*map(len, parts), 0], pa.int32()),
                      "trained": pa.array([*answers[0], sums.tobytes()], pa.binary()),
                      "tuning": pa.array([*answers[1], b""], pa.binary())})
 
@@ -132,8 +135,9 @@ def place_counts(docs: pa.Table, counts: pa.Table) -> pa.Table:
     else:
         held, keys, distinct, places = chunk_keys(docs)
         answers = counts.sort_by("bucket")
-        trained = np.concatenate([unpack(x, np.uint64) for x in answers["trained"].to_pylist()])
-        reduced = trained - np.concatenate([unpack(x, np.uint64) for x in answers["tuning"].to_pylist()])
+        trained, tuning = (np.concatenate([spread(x, n) for x, n in zip(answers[k].to_pylist(), answers["size"].to_pylist())])
+                           for k in ("trained", "tuning"))
+        reduced = trained - tuning
         at = 0
         for doc_id, in_fold, (single, _) in zip(held.id, held.fold, keys):
             n = len(single)
@@ -194,13 +198,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     clean, no_id = texts(docs), F.lit(2 ** 63 - 1)
-    chunks = chunk_count(clean, CHUNK_BYTES // 2)
+    chunks = chunk_count(clean)
     grouped = clean.select(F.coalesce("doc_id", no_id).alias("id"), "text", fold(FOLDS).cast("int").alias("fold"),
                            chunk_of(chunks, "doc_id", "text"))
     counted = grouped.groupBy("chunk").applyInArrow(
         count_chunk(chunks), "bucket int, chunk int, keys binary, trained binary, tuning binary")
     answers = counted.groupBy("bucket").applyInArrow(
-        sum_bucket, "chunk int, bucket int, trained binary, tuning binary")
+        sum_bucket, "chunk int, bucket int, size int, trained binary, tuning binary")
     placed = grouped.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         place_counts, "part int, id bigint, fold int, size bigint, words binary, pairs binary, first bigint")
     folder = run_folder(spark, "word-counts")
