@@ -10,14 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.casts import is_missing, present
-from farebox.functions.labels import pickup_month
+from farebox.functions.labels import daypart_label, pickup_hour, pickup_month
 from farebox.functions.predicates import ntz_literal
 from farebox.operators.cleaning import drop_incomplete
+from farebox.session import run_folder
 
 NUMERIC = (T.LongType, T.IntegerType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -30,37 +31,83 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("year", "month"))
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC) and f.name not in exclude]
 
 
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, probabilities: tuple[float, ...]) -> DataFrame:
+    """Quantiles of ``value`` for each combination of ``keys``: ``n`` rows and the array ``q``.
+
+    Values between two ranks are interpolated linearly; NULL values do not
+    count, and a NULL key is a group of its own. Rows are first counted for
+    each distinct value. The counts are then cut into ranges of (keys, value)
+    and stored, so that a group with many values is ranked by many tasks, each
+    starting at the number of values in the ranges before its own.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, "quantiles")
+    (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_value"))
+     .agg(F.count(F.lit(1)).alias("_n")).repartitionByRange(*keys, "_value")
+     .withColumn("_range", F.spark_partition_id()).write.parquet(folder))
+    counts = spark.read.parquet(folder)
+    group = Window.partitionBy(*keys)
+    ranges = (counts.groupBy(*keys, "_range").agg(F.sum("_n").alias("_size"))
+              .select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_range").alias("_at"),
+                      (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_before"),
+                      F.sum("_size").over(group).alias("n")))
+    same = F.col("_range") == F.col("_at")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys, "_range").orderBy("_value"))
+    ranked = counts.withColumn("_upto", upto).join(ranges, same).withColumn("_upto", F.col("_upto") + F.col("_before"))
+
+    def at(rank):
+        return F.min(F.when(F.col("_upto") > rank, F.col("_value")))
+
+    places = [F.lit(p) * (F.col("n") - 1) for p in probabilities]
+    out = ranked.groupBy(*keys, "n").agg(*(
+        F.struct(at(F.floor(x)).alias("low"), at(F.ceil(x)).alias("high")).alias(f"_q{i}") for i, x in enumerate(places)))
+    between = [F.when(F.col(f"_q{i}.low") == F.col(f"_q{i}.high"), F.col(f"_q{i}.low"))
+               .otherwise(F.col(f"_q{i}.low") * (F.floor(x) + 1 - x) + F.col(f"_q{i}.high") * (x - F.floor(x)))
+               for i, x in enumerate(places)]
+    return out.select(*keys, "n", F.array(*between).alias("q"))
+
+
 def profile_summary(df: DataFrame, columns: list[str] | None = None, approx: bool = False,
                     accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per numeric column.
 
     NULL and NaN are missing. Exact quartiles interpolate linearly between
-    ordered values, as pandas does; ``percentile`` keeps a count per
-    distinct value, so its memory follows the number of distinct values, not
-    rows. ``approx=True`` uses ``percentile_approx`` (rank error at most
-    n/accuracy) for columns whose distinct values are unbounded. All columns
-    are profiled in one aggregate, one scan.
+    ordered values, as pandas does; they take a shuffle of the distinct
+    values. ``approx=True`` uses ``percentile_approx`` (rank error at most
+    n/accuracy) within the one aggregate that gives the other figures.
     """
     cols = columns if columns is not None else numeric_columns(df)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    for i, c in enumerate(cols):
-        v = present(c, types[c]).cast("double")
-        q = (F.percentile_approx(v, list(QUARTILES), accuracy) if approx
-             else F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])))
-        aggs.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).alias("min"), q.alias("q"),
-            F.max(v).alias("max")).alias(f"c{i}"))
-    if not aggs:
+    if not cols:
         return df.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
-    one = df.agg(*aggs)
-    rows = one.select(F.explode(F.array(*[F.col(f"c{i}") for i in range(len(cols))])).alias("s"))
-    return rows.select(
-        F.col("s.column_name").alias("column_name"), F.col("s.count").alias("count"),
-        F.col("s.mean").alias("mean"), F.col("s.std").alias("std"), F.col("s.min").alias("min"),
-        F.col("s.q")[0].alias("q25"), F.col("s.q")[1].alias("q50"), F.col("s.q")[2].alias("q75"),
-        F.col("s.max").alias("max"))
+    types = {f.name: f.dataType for f in df.schema.fields}
+    values = {c: present(c, types[c]).cast("double") for c in cols}
+    aggs = [F.struct(F.lit(c).alias("column_name"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+                     F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                     (F.percentile_approx(v, list(QUARTILES), accuracy) if approx
+                      else F.lit(None).cast("array<double>")).alias("q"),
+                     F.max(v).alias("max")).alias(f"c{i}") for i, (c, v) in enumerate(values.items())]
+    rows = df.agg(*aggs).select(F.inline(F.array(*[F.col(f"c{i}") for i in range(len(cols))])))
+    if not approx:
+        long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value"))
+                                            for c, v in values.items()])))
+        rows = rows.drop("q").join(exact_quantiles(long, ["column_name"], "value", QUARTILES), "column_name", "left")
+    return rows.select("column_name", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
+                       F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+
+
+def travel_times(trips: DataFrame) -> DataFrame:
+    """Trips, median and 90% travel time in minutes per pickup zone, drop-off zone and part of the day.
+
+    A missing zone id is a group of its own. Trips need both times.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    timed = trips.select("PULocationID", "DOLocationID", daypart_label(pickup_hour()).alias("daypart"),
+                         (micros / 60e6).alias("minutes"))
+    return (exact_quantiles(timed, ["PULocationID", "DOLocationID", "daypart"], "minutes", (0.5, 0.9))
+            .select("PULocationID", "DOLocationID", "daypart", F.col("n").alias("trips"),
+                    F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p90_minutes")))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:

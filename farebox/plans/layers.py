@@ -29,6 +29,7 @@ from farebox.operators.cleaning import (
 from farebox.operators.conform import conform_feed
 from farebox.operators.enrich import enrich
 from farebox.operators.harmonize import harmonize
+from farebox.operators.reconcile import rejected_trips
 from farebox.session import run_folder
 from farebox.sources import lake
 from farebox.sources.tables import read_feed, read_zones
@@ -78,6 +79,11 @@ def curated_rows(raw_yellow: DataFrame, raw_green: DataFrame) -> DataFrame:
     return dedup_trips(filter_valid(both))
 
 
+def rejected_rows(raw_yellow: DataFrame, raw_green: DataFrame) -> DataFrame:
+    """Rows of both raw feeds that their trusted tables leave out, with the rules they break."""
+    return rejected_trips(union_feeds(harmonize(raw_yellow, YELLOW), harmonize(raw_green, GREEN)))
+
+
 def source_raw(spark: SparkSession, tables_dir: str, feed: FeedSpec) -> DataFrame:
     return raw_rows(read_feed(spark, tables_dir, feed), feed)
 
@@ -145,6 +151,12 @@ def write_refined(trusted_yellow: DataFrame, trusted_green: DataFrame, zones: Da
                           root, "refined", "trip_data", periods)
 
 
+def write_quarantine(raw_yellow: DataFrame, raw_green: DataFrame, root: str,
+                     periods: Iterable[tuple[int, int]] | None = None) -> str:
+    """Rejected trips, partitioned by file period; with ``periods``, only these are rewritten."""
+    return _write_periods(rejected_rows, [raw_yellow, raw_green], root, "quarantine", "trip_data", periods)
+
+
 def write_curated(raw_yellow: DataFrame, raw_green: DataFrame, root: str,
                   periods: tuple[tuple[int, int], ...] = DEFAULT_PERIODS,
                   files_per_period: int | str = CURATED_FILES_PER_PERIOD,
@@ -207,3 +219,11 @@ def build_curated(spark: SparkSession, tables_dir: str, lake_root: str | None =
     root = lake_root_for(spark, lake_root)
     path = write_curated(source_raw(spark, tables_dir, YELLOW), source_raw(spark, tables_dir, GREEN), root)
     return lake.scan_layer(spark, path)
+
+
+def quarantine_trips(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Raw trips that the trusted layer rejects, written to ``quarantine/trip_data`` with the rules they break."""
+    root = lake_root_for(spark, lake_root)
+    raw = [source_raw(spark, tables_dir, feed) for feed in (YELLOW, GREEN)]
+    rows = rejected_rows(*raw)
+    return spark.read.schema(rows.schema).parquet(write_quarantine(*raw, root)).select(rows.columns)

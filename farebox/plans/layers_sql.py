@@ -116,3 +116,13 @@ LEFT JOIN zones dz ON t.DOLocationID = dz.location_id
 CURATED_SQL = f"""
 SELECT DISTINCT * FROM ({UNION_FEEDS_SQL}) WHERE {VALID_TRIP_SQL}
 """
+
+QUARANTINE_SQL = f"""
+SELECT * FROM (
+  SELECT *, NOT coalesce(trip_distance > 0 AND trip_distance <= 30, false) AS bad_distance,
+         NOT coalesce(passenger_count > 0 AND passenger_count < 5, false) AS bad_passengers,
+         NOT coalesce(pickup_datetime < dropoff_datetime, false) AS bad_time_order,
+         NOT coalesce({IN_WINDOW_SQL}, false) AS outside_window
+  FROM ({UNION_FEEDS_SQL}))
+WHERE bad_distance OR bad_passengers OR bad_time_order OR outside_window
+"""

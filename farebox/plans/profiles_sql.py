@@ -4,11 +4,13 @@ Compared with :mod:`farebox.plans.profiles` by the tests. Statements that
 repeat per column are generated from the column lists below.
 """
 
+from farebox.feeds import TRIP_COLUMN_NAMES
 from farebox.plans.checks_sql import GREEN_FEED_COLUMNS, YELLOW_FEED_COLUMNS
 from farebox.plans.layers_sql import (
     CURATED_SQL,
     RAW_GREEN_SQL,
     RAW_YELLOW_SQL,
+    REFINED_SQL,
     TRUSTED_GREEN_SQL,
     TRUSTED_YELLOW_SQL,
     isnan_sql,
@@ -168,3 +170,22 @@ FROM r
 LEFT JOIN t ON t.feed = r.feed AND t.year = r.year AND t.month = r.month
 LEFT JOIN c ON c.feed = r.feed AND c.year = r.year AND c.month = r.month
 """
+
+_TRIP = ", ".join(TRIP_COLUMN_NAMES)
+
+# DuckDB groups NULL, NaN and 0.0 as Spark does.
+FINAL_TABLE_DIFFERENCES_SQL = f"""
+SELECT {_TRIP}, CAST(sum(r) AS BIGINT) AS refined_copies, CAST(sum(c) AS BIGINT) AS curated_copies
+FROM (SELECT {_TRIP}, 1 AS r, 0 AS c FROM ({REFINED_SQL})
+      UNION ALL SELECT {_TRIP}, 0, 1 FROM ({CURATED_SQL}))
+GROUP BY ALL HAVING sum(r) <> sum(c)
+"""
+
+TRAVEL_TIMES_SQL = f"""
+SELECT PULocationID, DOLocationID,
+       CASE WHEN hour(pickup_datetime) < 6 THEN 'DAWN' WHEN hour(pickup_datetime) < 13 THEN 'MORNING'
+            WHEN hour(pickup_datetime) < 19 THEN 'AFTERNOON' ELSE 'NIGHTIME' END AS daypart,
+       count(*) AS trips, quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
+FROM (SELECT *, date_diff('microsecond', pickup_datetime, dropoff_datetime) / 60e6 AS minutes FROM ({CURATED_SQL}))
+GROUP BY 1, 2, 3
+"""

@@ -30,6 +30,11 @@ def read_feed(spark: SparkSession, folder: str, feed: FeedSpec) -> DataFrame:
     return read_table(spark, folder, feed_table_name(feed))
 
 
+def read_corrections(spark: SparkSession, folder: str, feed: FeedSpec) -> DataFrame:
+    """Rows sent after a feed's monthly files, with year and month of the file they belong to."""
+    return read_table(spark, folder, f"{feed.name}_corrections")
+
+
 def read_zones(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, TAXI_ZONES)
 

@@ -13,7 +13,7 @@ ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-TABLES = ("yellow_trips", "green_trips", "taxi_zones", "landed_files")
+TABLES = ("yellow_trips", "green_trips", "yellow_corrections", "green_corrections", "taxi_zones", "landed_files")
 
 
 def data_dir() -> Path:
