@@ -32,11 +32,15 @@ def words(text: Column) -> Column:
 
 
 def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
-    """Distinct shingles ``s`` of each item and their number ``m``; items without words are left out."""
+    """Distinct shingles ``s`` of each item and their number ``m``; items without words are left out.
+
+    ``item`` tells texts apart that share an ``item_id`` or have none.
+    """
     items = benchmark.select(F.col("item_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     made = (items.withColumn("words", words(F.col("text"))).where("words[0] <> ''")
-            .select("item_id", F.array_distinct(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("all")))
-    return made.select("item_id", F.size("all").alias("m"), F.explode("all").alias("s")).distinct()
+            .select("item_id", F.xxhash64("item_id", "text").alias("item"),
+                    F.array_distinct(shingle_hashes(F.col("words"), SHINGLE_WORDS)).alias("all")))
+    return made.select("item_id", "item", F.size("all").alias("m"), F.explode("all").alias("s")).distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
@@ -45,26 +49,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAIN
     ``containment`` is the share of the item's five-word shingles found in the
     document, at least ``contained``. An item of fewer than five words only
     matches a document that consists of just these words. Null texts hold
-    nothing. Rows that repeat a doc_id count as one document.
+    nothing. Rows that repeat a doc_id count as one document, and those
+    without one are not searched. Texts that share an ``item_id`` are searched
+    one by one and give the largest share; a null ``item_id`` is found as null.
     """
     items = stored(benchmark_shingles(benchmark))
     slots = F.explode(F.sequence(F.lit(1), F.lit(SLOTS))).alias("slot")
-    values = (items.select("item_id", "s", "m", slots).groupBy("item_id", "slot")
+    values = (items.select("item", "s", "m", slots).groupBy("item", "slot")
               .agg(F.min_by("s", F.xxhash64("s", "slot")).alias("s"), F.first("m").alias("m"))
-              .groupBy("item_id", "s").agg(F.first("m").alias("m")))
+              .groupBy("item", "s").agg(F.first("m").alias("m")))
     shingled = (texts(docs).select("doc_id", shingle_hashes(words(F.col("text")), SHINGLE_WORDS).alias("all"))
                 .select("doc_id", F.size("all").alias("n"), F.explode("all").alias("s")))
     pairs = stored(
-        shingled.join(small(stored(values)), "s").groupBy("doc_id", "item_id")
+        shingled.join(small(stored(values)), "s").groupBy("doc_id", "item")
         .agg(F.count_distinct("s").alias("hits"), F.max("n").alias("n"), F.first("m").alias("m"))
-        .where((F.col("hits") >= 2) | (F.col("n") <= LONG) | (F.col("m") <= 2)).select("doc_id", "item_id"))
+        .where((F.col("hits") >= 2) | (F.col("n") <= LONG) | (F.col("m") <= 2)).select("doc_id", "item"))
     # Only documents of some pair are read again, and their shingles meet only these pairs' items.
     held = (texts(docs).join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
             .select("doc_id", F.explode(F.array_distinct(
                 shingle_hashes(words(F.col("text")), SHINGLE_WORDS))).alias("s")))
-    return (held.join(small(items), "s").join(small(pairs), ["doc_id", "item_id"], "left_semi")
-            .groupBy("doc_id", "item_id").agg((F.count_distinct("s") / F.first("m")).alias("containment"))
-            .where(F.col("containment") >= contained))
+    return (held.join(small(items), "s").join(small(pairs), ["doc_id", "item"], "left_semi")
+            .groupBy("doc_id", "item_id", "item").agg((F.count_distinct("s") / F.first("m")).alias("containment"))
+            .where(F.col("containment") >= contained)
+            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -65,13 +65,14 @@ def test_probabilities_of_a_context_sum_to_one():
 
 
 def test_leaks_against_exact_containment(spark):
-    items = [(i, prose(500 + i, 6 + 8 * i)) for i in range(25)] + [(90, "Only three words"), (91, None), (92, "")]
+    items = [(i, prose(500 + i, 6 + 8 * i)) for i in range(25)] + [(90, "Only three words"), (91, None), (92, ""),
+                                                                    (None, prose(700, 40)), (0, prose(701, 9))]
     rows = []
     for i in range(80):
         item = items[i % 25][1].upper().replace(" ", "  ") if i % 4 == 0 else items[i % 25][1]
         part = item.split()[: len(item.split()) * (i % 5 + 1) // 4]
         rows.append((i, prose(i, 50 if i % 9 else 9000) + " " + " ".join(part) + " " + prose(900 + i, 30)))
-    rows += [(100, "only three, words!"), *[(None if i is None else 1000 + i, t) for i, t in ODD]]
+    rows += [(100, "only three, words!"), (101, prose(700, 40)), (102, "before " + prose(701, 9)), *[(None if i is None else 1000 + i, t) for i, t in ODD]]
     table = spark.createDataFrame(items, "item_id bigint, text string")
     got = {(r.doc_id, r.item_id): r.containment for r in leaks.find_leaks(documents(spark, rows), table).collect()}
 
@@ -79,13 +80,13 @@ def test_leaks_against_exact_containment(spark):
         w = "".join(c if c.isalnum() else " " for c in (t or "").lower()).split()
         return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
-    held = {i: shingles(t) for i, t in items}
+    held = [(i, shingles(t)) for i, t in items]
     expected = {}
     for doc_id, text in rows:
         own = shingles(text)
-        for item_id, s in held.items():
-            if s and len(s & own) >= 0.8 * len(s):
-                expected[doc_id, item_id] = len(s & own) / len(s)
+        for item_id, s in held:
+            if doc_id is not None and s and len(s & own) >= 0.8 * len(s):
+                expected[doc_id, item_id] = max(expected.get((doc_id, item_id), 0), len(s & own) / len(s))
     assert got.keys() == expected.keys() and len(got) > 20
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     left = leaks.without_leaks(documents(spark, rows), table)
