@@ -18,7 +18,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.tables import small, stored, table, texts
@@ -80,12 +80,12 @@ def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
     and half keys ``k0`` to ``k3``.
     """
     halves = known.where("k0 is not null").select("h", F.explode(F.array("k0", "k1", "k2", "k3")).alias("k"))
-    shared = halves.groupBy("k").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
+    # A line's four keys differ, so a key that occurs twice belongs to two lines.
+    shared = halves.groupBy("k").count().where("count > 1")
     hopeful = stored(halves.join(small(stored(shared.select("k")), BROADCAST_KEYS), "k", "left_semi")
                      .select("h").distinct())
-    held = stored(lines.join(small(hopeful, BROADCAST_KEYS), "h", "left_semi").select("h", "g", "place", "line")
-                  .join(known.select("h", "g", F.col("place").alias("first")), ["h", "g"])
-                  .where("place = first").select("h", "g", "place", "line").dropDuplicates(["h", "g"]))
+    held = stored(lines.join(small(hopeful, BROADCAST_KEYS), "h", "left_semi")
+                  .groupBy("h", "g").agg(F.min("place").alias("place"), F.first("line").alias("line")))
 
     def variants(batches):
         for batch in batches:
@@ -98,15 +98,15 @@ def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
 
     keys = held.select("place", "line").mapInPandas(variants, "key bigint, gap int, place decimal(31,0)")
     first = keys.groupBy("key", "gap").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    # For each key: the earliest line itself, and the earliest line without a word.
-    per_key = first.groupBy("key").agg(
-        F.min(F.expr("if(gap = -1, first, null)")).alias("whole"),
-        F.min(F.expr("if(gap >= 0, first, null)")).alias("without"),
-        F.max(F.expr("gap >= 0 and first < last")).alias("replaced")).where("replaced or (whole is not null and without is not null)")
-    partners = stored(first.join(per_key, "key").select("key", "gap", "first", "whole", "without"))
-    found = (keys.join(small(partners, BROADCAST_KEYS), ["key", "gap"])
-             .select("place", F.expr("if(gap = -1, without, least(first, whole))").alias("partner"))
-             .where("partner < place").distinct())
+    # The partner of a whole line is the earliest line without a word. That of a line without a word
+    # is the earliest line without the same word, or the earliest whole line.
+    same = Window.partitionBy("key")
+    partners = stored(first.withColumns({"whole": F.min(F.expr("if(gap = -1, first, null)")).over(same),
+                                         "without": F.min(F.expr("if(gap >= 0, first, null)")).over(same)})
+                      .select("key", "gap", "last", F.expr("if(gap = -1, without, least(first, whole))").alias("partner"))
+                      .where("partner < last").drop("last"))
+    found = (keys.join(small(partners, BROADCAST_KEYS), ["key", "gap"]).where("partner < place")
+             .select("place", "partner").distinct())
     a = held.select("h", "g", "place", "line")
     b = held.select(F.col("place").alias("partner"), F.col("line").alias("other"))
 
