@@ -69,21 +69,6 @@ def dedup_trips(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def select_periods(df: DataFrame, periods: Iterable[tuple[int, int]] | None = None,
-                   years: Iterable[int] | None = None) -> DataFrame:
-    """Rows of the given (year, month) periods or years; partition filters on a layer."""
-    if periods is not None:
-        wanted = sorted(set(periods))
-        cond = None
-        for y, m in wanted:
-            c = (F.col("year") == y) & (F.col("month") == m)
-            cond = c if cond is None else (cond | c)
-        df = df.where(cond if cond is not None else F.lit(False))
-    if years is not None:
-        df = df.where(F.col("year").isin(sorted(set(years))))
-    return df
-
-
 def month_range(start: tuple[int, int], end: tuple[int, int]) -> list[tuple[int, int]]:
     """Every (year, month) from start to end, both included."""
     (y, m), out = start, []
