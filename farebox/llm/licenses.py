@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 
 from farebox.llm.tables import table, texts
 
-#: Only sentences with one of these are looked at.
-HINT = "(?i)licen[sc]e|copyright|rights reserved|warrant|permission|redistribut|public domain|liable|spdx"
+#: Only sentences with one of these are looked at: words about licences, and listed names and phrases without them.
+HINT = ("(?i:licen[sc]e|copyright|rights reserved|warrant|permission|redistribut|public domain|liable|spdx|gplv[23]"
+        "|any\\s+later\\s+version|is\\s+provided\\W+as\\W+is\\b|in\\s+no\\s+event\\s+shall|creative\\s+commons\\s+attribution"
+        "|attribution\\W+(non\\W?commercial|share\\W?alike))|\\bCC\\W+BY\\b|(?<!#)\\bCC0\\b")
+
+#: Marks that begin the lines of a comment; an indented one leaves a blank.
+COMMENT = "(?m)^([ \\t]?)[ \\t]*(?:/\\*+|\\*+/?|//+|#+|--+|;+|%+)[ \\t]*"
+#: Line breaks within a sentence. An indented line goes on with it if it starts in lower case or the line before is full.
+WRAP = "\\n(?=\\S)|\\n[ \\t]+(?=[\\p{Ll}(])|(?<=[^\\n]{40})\\n[ \\t]+(?=\\S)"
+#: Ends of sentences, but not "v. 2.0", "License: name" or "; either version 2".
+END = ("(?<=[.!?])(?<!\\b[vV]\\.)\\s+|(?<=:)(?<!(?i:licen[sc]e|identifier|under):)\\s+"
+       "|(?<=;)\\s+(?!\\s|(?i:either|version|or)\\b)|\\n\\s*")
 
 #: Identifier of a sentence, and what its normalised text (lower case, letters, digits and dots) contains.
 SENTENCES = [
@@ -31,16 +41,18 @@ SENTENCES = [
     ("apache-2", "licen[sc]ed under the apache licen[sc]e version 2|apache licen[sc]e 2|spdx license identifier apache 2"),
     ("agpl-3", "affero general public licen[sc]e.*3|spdx license identifier agpl 3"),
     ("lgpl", "lesser general public licen[sc]e|spdx license identifier lgpl"),
+    ("gpl-3-later", "general public licen[sc]e.*version 3.*any later version|gplv3 or later|spdx license identifier gpl 3 0 or later"),
     ("gpl-3", "general public licen[sc]e.*version 3|gplv3|spdx license identifier gpl 3"),
+    ("gpl-2-later", "general public licen[sc]e.*version 2.*any later version|gplv2 or later|spdx license identifier gpl 2 0 or later"),
     ("gpl-2", "general public licen[sc]e.*version 2|gplv2|spdx license identifier gpl 2"),
     ("or-later", "any later version"),
     ("mpl-2", "mozilla public licen[sc]e.*2|spdx license identifier mpl 2"),
-    ("cc-by-nc-sa", "cc by nc sa|attribution non ?commercial share ?alike"),
-    ("cc-by-nc-nd", "cc by nc nd|attribution non ?commercial no ?deriv"),
-    ("cc-by-nc", "cc by nc|attribution non ?commercial"),
-    ("cc-by-sa", "cc by sa|attribution share ?alike"),
-    ("cc-by", "cc by|creative commons attribution"),
-    ("cc0", "cc0|public domain"),
+    ("cc-by-nc-sa", "\\bcc by nc sa|attribution non ?commercial share ?alike"),
+    ("cc-by-nc-nd", "\\bcc by nc nd|attribution non ?commercial no ?deriv"),
+    ("cc-by-nc", "\\bcc by nc|attribution non ?commercial"),
+    ("cc-by-sa", "\\bcc by sa|attribution share ?alike"),
+    ("cc-by", "\\bcc by\\b|creative commons attribution"),
+    ("cc0", "\\bcc0\\b|public domain"),
     ("mit-name", "\\bmit licen[sc]e|spdx license identifier mit"),
     ("bsd-name", "\\bbsd licen[sc]e|spdx license identifier bsd"),
     ("reserved", "all rights reserved"),
@@ -55,7 +67,9 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("ISC", ["isc-grant", "as-is"]),
+    ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-or-later", ["gpl-3", "or-later"]),
+    ("GPL-2.0-or-later", ["gpl-2-later"]),
     ("GPL-2.0-or-later", ["gpl-2", "or-later"]),
     ("AGPL-3.0", ["agpl-3"]),
     ("LGPL", ["lgpl"]),
@@ -86,8 +100,7 @@ def scan_licenses(docs: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
     how many those are. Texts without such sentences, empty and null texts have
     empty lists.
     """
-    # A line break ends a sentence only after its closing mark or before a blank line.
-    split = F.split(F.regexp_replace("text", "\\n(?=\\S)(?<![.!?;:]\\n)", " "), "(?<=[.!?;:])\\s+|\\n\\s*")
+    split = F.split(F.regexp_replace(F.regexp_replace("text", COMMENT, "$1"), WRAP, " "), END)
     said = F.when(F.col("text").rlike(HINT), F.filter(split, lambda s: s.rlike(HINT))).otherwise(
         F.array().cast("array<string>"))
 
@@ -97,7 +110,9 @@ def scan_licenses(docs: DataFrame, sentences: list[tuple[str, str]] = SENTENCES,
             known = F.when(sentence.rlike(pattern), F.lit(name)).otherwise(known)
         return F.coalesce(known, F.lit("unknown"))
 
-    normal = F.transform(F.col("said"), lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^\\p{L}\\p{N}]+", " ")))
+    # "GPL-2.0+" is short for "GPL-2.0-or-later".
+    normal = F.transform(F.col("said"), lambda s: F.btrim(F.regexp_replace(
+        F.regexp_replace(F.lower(s), "(?<=\\d)\\+", " or later "), "[^\\p{L}\\p{N}]+", " ")))
     listed = F.array(*(F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{x}>" for x in run)).alias("run"))
                        for name, run in rules))
     start = F.struct(F.array_join(F.transform(F.col("sentences"), lambda x: F.concat(F.lit("<"), x, F.lit(">"))), "")

@@ -113,6 +113,29 @@ def test_licenses(spark):
     assert licenses.scan_licenses(documents(spark, [])).collect() == []
 
 
+def test_license_tags_names_and_headers(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public "
+           "License as published by\nthe Free Software Foundation; either version 2 of the License, or\n(at your option) any later "
+           "version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY.")
+    mpl = ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+           "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software, subject to the following "
+           "conditions:\n\nThe above copyright notice and this permission notice shall be included in all\ncopies.\n\n"
+           'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND. IN NO EVENT SHALL THE\nAUTHORS BE LIABLE.')
+    gpl3 = gpl.replace("software;", "software:").replace("Foundation; either version 2", "Foundation, either version 3")
+    texts = [("SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"]), ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+             ("# SPDX-License-Identifier: GPL-2.0+", ["GPL-2.0-or-later"]), ("/* SPDX-License-Identifier: GPL-2.0 */", ["GPL-2.0"]),
+             ("SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0-or-later"]), ("Released under GPLv3.", ["GPL-3.0"]),
+             ("Available under CC BY-SA 4.0.", ["CC-BY-SA"]), ("CC0 1.0", ["CC0"]), ("Built with gcc by default, in #cc0000.", []),
+             ("Used here:\n  * MIT License\n  * Apache License 2.0\n", ["Apache-2.0", "MIT"])]
+    for header, name in ((gpl, "GPL-2.0-or-later"), (gpl3, "GPL-3.0-or-later"), (mpl, "MPL-2.0"), (mit, "MIT")):
+        for mark in ("", "    ", " * ", "# ", "// ", "  -- "):
+            texts.append(("\n".join((mark + x).rstrip() for x in header.split("\n")), [name]))
+    got = {r.doc_id: r for r in licenses.scan_licenses(documents(spark, [(i, t) for i, (t, _) in enumerate(texts)])).collect()}
+    assert [(t, got[i].licenses) for i, (t, _) in enumerate(texts)] == texts
+    assert all(got[i].n_unknown == 0 for i in range(9))
+
+
 def test_quality_on_documents_never_learned_from(spark):
     rows = [(i, prose(i, 60) if i % 3 else prose(i, 60).upper().replace(" ", "!! ")) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)] + [(None, 1), (3, None)], "doc_id bigint, quality int")
