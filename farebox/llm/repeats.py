@@ -60,6 +60,8 @@ def hashed(data: np.ndarray, at: np.ndarray | None, length: int) -> np.ndarray:
 def segments(data: np.ndarray, starts: np.ndarray, length: int = LENGTH):
     """Runs of neighbouring strings of ``length`` bytes that share their smallest piece.
 
+    A piece that recurs, as in a row of dashes, can stay the smallest for long. Runs
+    are cut so that the first and the last string cover all bytes of a run.
     ``data`` holds the texts that begin at ``starts`` (with the end last).
     Returns each run's piece hash, first string and last string (by position),
     and text number. Strings never reach into the next text.
@@ -89,8 +91,10 @@ def segments(data: np.ndarray, starts: np.ndarray, length: int = LENGTH):
     last = np.r_[first[1:] - 1, len(data) - length]
     text = np.searchsorted(starts, first, side="right") - 1
     last = np.minimum(last, starts[text + 1] - length)
-    real = last >= first
-    return mix(piece[real]), first[real], last[real], text[real]
+    parts = np.maximum(last - first + length + 1, 0) // (length + 1)
+    run = np.repeat(np.arange(len(first)), parts)
+    first = spans_at(np.zeros(len(parts), np.int64), parts) * (length + 1) + first[run]
+    return mix(piece[run]), first, np.minimum(last[run], first + length), text[run]
 
 
 def ranked(key: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,7 +238,7 @@ def send_segments(buckets: int, length: int):
                                      for m, n in zip(marks["marks"].to_pylist(), marks["size"].to_pylist())])
             at = shared[places]
             piece, first, last, doc = piece[at] & ~np.uint64(1), first[at], last[at], ids[text[at]]
-            # A segment is at most two strings long: its first and last string tell it apart.
+            # Its first and last string cover a segment, so they tell it apart.
             content = mix(hashed(data, first, length) + mix(hashed(data, last, length) + (last - first).astype(np.uint64)))
             order = np.lexsort((first, doc, content, piece))
             piece, first, last, doc, content = (x[order] for x in (piece, first, last, doc, content))

@@ -45,6 +45,13 @@ def test_against_all_strings(spark, chunk_bytes):
     assert sum(r[2] for r in got) > 1000
 
 
+def test_copies_that_differ_between_long_rows_of_one_character(spark):
+    # Which character keeps its piece the smallest across the middle depends on the hash, so many are tried.
+    rows = [(3 * ord(c) + i, c * 90 + middle + c * 90) for c in map(chr, range(33, 600)) if c.isprintable()
+            for i, middle in enumerate(("1", "2", "2"))]
+    assert result(remove_repeats(documents(spark, rows))) == brute(rows, 50)
+
+
 def test_odd_rows(spark):
     rows = [r for r in ODD if r[0] != 8] + [(8, prose(8, 900))]
     assert result(remove_repeats(documents(spark, rows))) == brute(rows, 50)
