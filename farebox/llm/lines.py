@@ -1,7 +1,10 @@
-"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word.
+"""Remove lines that repeat an earlier line of the corpus, exactly or but for one word in five.
 
-Near repeats are found by deletion neighbourhoods. Every line of ``MIN_WORDS``
-words or more gives one hashed key for itself without each of its words. Two
+Lines may be one word edit apart for every five words of the shorter one. Those of
+``LONG_WORDS`` or more, which may have several edits, are compared in
+``edited_lines``. If one line is shorter, a single edit is allowed, and near
+repeats are found by deletion neighbourhoods. Every line of ``MIN_WORDS`` to
+``LONG_WORDS`` words gives one hashed key for itself without each of its words. Two
 lines that differ in one replaced word share the key that leaves out that word;
 a line with one word more shares the key without it with the shorter line's own.
 Only the earliest line of each key is kept as a partner, so a common pattern
@@ -21,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.edited_lines import LONG_WORDS, edited_lines
 from farebox.llm.tables import small, stored, table, texts
 from farebox.session import ship_package
 
@@ -127,13 +131,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def half(words, side):
         head = F.floor(words / 2).cast("int")
         part = F.call_function("substring_index", "line", F.lit(" "), head if side == 0 else head - words)
-        return F.when(F.col("n") >= MIN_WORDS, F.xxhash64(words, F.lit(side), part))
+        return F.when(F.col("n").between(MIN_WORDS, LONG_WORDS), F.xxhash64(words, F.lit(side), part))
 
     known = stored(sized.select("h", "g", "place", half(F.col("n"), 0).alias("k0"), half(F.col("n"), 1).alias("k1"),
                                 half(F.col("n") - 1, 0).alias("k2"), half(F.col("n") - 1, 1).alias("k3"))
                    .groupBy("h", "g").agg(F.min("place").alias("place"), F.max("place").alias("last"),
                                           *(F.min(k).alias(k) for k in ("k0", "k1", "k2", "k3"))))
-    near = near_lines(lines, known).withColumn("near", F.lit(True))
+    again = known.where("place < last").select("h", "g", F.col("place").alias("first"))
+    distinct = (sized.where(F.col("n") >= LONG_WORDS).join(small(again, BROADCAST_KEYS), ["h", "g"], "left")
+                .where("first is null or place = first").select("place", "line"))
+    edited = known.join(edited_lines(distinct), "place", "left_semi").select("h", "g")
+    near = near_lines(lines, known).union(edited).distinct().withColumn("near", F.lit(True))
     repeats = (known.join(near, ["h", "g"], "left").where("near or place < last")
                .select("h", "g", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
     return (lines.select("id", "th", "at", "h", "g", "place").join(repeats, ["h", "g"]).where("near or first < place")

@@ -5,18 +5,24 @@ from __future__ import annotations
 import random
 
 from corpus import ODD, documents, prose
+from farebox.llm.edited_lines import within_edits
 from farebox.llm.lines import MIN_WORDS, distinct_lines, one_edit, without_repeats
 
 
-def near(a, b):
-    """At most one word edit, by the full edit distance table."""
+def distance(a, b):
+    """Word edits between two lines, by the full edit distance table."""
     x, y = a.split(" "), b.split(" ")
     row = list(range(len(y) + 1))
     for i, p in enumerate(x, 1):
         row, old = [i], row
         for j, q in enumerate(y, 1):
             row.append(min(old[j] + 1, row[j - 1] + 1, old[j - 1] + (p != q)))
-    return row[-1] <= 1
+    return row[-1]
+
+
+def near(a, b):
+    """At most one edit for every five words of the shorter line."""
+    return distance(a, b) <= min(len(a.split(" ")), len(b.split(" "))) // 5
 
 
 def brute(rows):
@@ -49,7 +55,22 @@ def test_against_all_lines(spark):
         rows.append((doc_id, "\n".join([*lines, "", f"only {doc_id}"])))
     got = {r.doc_id: r.text for r in without_repeats(documents(spark, rows)).collect()}
     assert got == brute(rows)
-    assert all(one_edit(a, b) == near(a, b) for a in pool[:20] for b in [*pool[:20], a + " x", a.partition(" ")[2]])
+    assert all(one_edit(a, b) == (distance(a, b) <= 1) for a in pool[:20] for b in [*pool[:20], a + " x", a.partition(" ")[2]])
+
+
+def test_long_lines_with_several_edits(spark):
+    rng, rows = random.Random(5), []
+    pool = [prose(i, n).replace("\n", " ") for i, n in enumerate([10, 11, 14, 15, 19, 20, 25, 40, 41, 60] * 2)]
+    for doc_id in range(120):
+        words = rng.choice(pool).split(" ")
+        for _ in range(rng.randrange(len(words) // 5 + 3)):
+            at, kind = rng.randrange(len(words)), rng.randrange(3)
+            words[at:at + (kind > 0)] = [rng.choice(["new", "", words[0]])] if kind < 2 else []
+        rows.append((doc_id, " ".join(words) + f"\nonly {doc_id}"))
+    lines = [t.split("\n")[0] for _, t in rows]
+    assert all(within_edits(a, b) == near(a, b) for a in lines[:40] for b in lines[:40])
+    got = {r.doc_id: r.text for r in without_repeats(documents(spark, rows)).collect()}
+    assert got == brute(rows)
 
 
 def test_odd_rows(spark):
