@@ -125,7 +125,7 @@ def rate_triples(table: pa.Table) -> pa.Table:
 
 def choose_triples(lines: pa.Table, rated: pa.Table) -> pa.Table:
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
-    out = {"place": pa.array([], pa.decimal128(31, 0)), "line": pa.array([], pa.string()), "keys": pa.array([], pa.list_(pa.int64()))}
+    out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "keys": pa.array([], pa.list_(pa.int64()))}
     if lines.num_rows and rated.num_rows:
         table, size, keys, line = triples(lines)
         _, _, places = distinct_triples(keys, line)
@@ -155,7 +155,7 @@ def edited_lines(lines: DataFrame) -> DataFrame:
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count), "bucket int, chunk int, keys binary, lines binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples, "place decimal(31,0), line string, keys array<bigint>"))
+        choose_triples, "place decimal(38,0), line string, keys array<bigint>"))
     keys = held.select("place", F.explode("keys").alias("key"))
     text = held.select("place", "line")
 

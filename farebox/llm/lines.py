@@ -68,13 +68,19 @@ def line_table(docs: DataFrame) -> DataFrame:
     """Every non-blank line with its document's ``id`` and text hash ``th``.
 
     ``at`` is its position from 0, ``h`` and ``g`` are its hashes, and ``place``
-    orders the lines of the corpus by doc_id, then position; null ids come last.
+    orders the lines of the corpus by doc_id, text hash and position, so that no two
+    documents share a place; null ids come last. Half of the hash tells texts of
+    one doc_id apart, and all of it those without one, which may be many.
     """
-    place = F.col("id").cast("decimal(20,0)") * F.lit(2 ** 31).cast("decimal(10,0)")
+    half = F.shiftrightunsigned("th", 32)
+    hashed = F.when(F.col("id") < 2 ** 63 - 1, half.cast("decimal(20,0)")).otherwise(
+        half.cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)") + F.col("th").bitwiseAND(2 ** 32 - 1))
+    place = (F.col("id").cast("decimal(19,0)") * F.lit(str(2 ** 63)).cast("decimal(19,0)")
+             + hashed * F.lit(2 ** 31).cast("decimal(10,0)"))
     return (texts(docs).select(*document_key(), F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.trim("line") != "")
             .withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line"),
-                          "place": (place + F.col("at")).cast("decimal(31,0)")}))
+                          "place": (place + F.col("at")).cast("decimal(38,0)")}))
 
 
 def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
@@ -100,7 +106,7 @@ def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
                                     "gap": np.concatenate([g for _, g in made]),
                                     "place": np.repeat(batch.place.to_numpy(), counts)})
 
-    keys = held.select("place", "line").mapInPandas(variants, "key bigint, gap int, place decimal(31,0)")
+    keys = held.select("place", "line").mapInPandas(variants, "key bigint, gap int, place decimal(38,0)")
     first = keys.groupBy("key", "gap").agg(F.min("place").alias("first"), F.max("place").alias("last"))
     # The partner of a whole line is the earliest line without a word. That of a line without a word
     # is the earliest line without the same word, or the earliest whole line.

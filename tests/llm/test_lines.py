@@ -82,3 +82,9 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert 7 not in {r.doc_id for r in kept.collect()} and 6 in {r.doc_id for r in kept.collect()}
     assert distinct_lines(documents(spark, [])).collect() == []
+
+
+def test_documents_that_share_an_id_or_have_none(spark):
+    rows = [(i, f"line of {i}\nend {i} {j}") for i in (None, 5, -5, 2 ** 63 - 2) for j in range(5)]
+    got = [line for r in without_repeats(documents(spark, rows)).collect() for line in r.text.split("\n")]
+    assert sorted(got) == sorted({line for _, t in rows for line in t.split("\n")})
