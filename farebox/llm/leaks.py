@@ -24,6 +24,8 @@ CONTAINED = 0.8
 SLOTS = 16
 #: Documents of more shingles than this must hold two of an item's values.
 LONG = 4096
+#: Columns that tell documents apart.
+KEY = ["__id", "__unnamed"]
 
 
 def words(text: Column) -> Column:
@@ -43,41 +45,54 @@ def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
     return made.select("item_id", "item", F.size("all").alias("m"), F.explode("all").alias("s")).distinct()
 
 
+def document_key() -> list[Column]:
+    """``__id`` and ``__unnamed`` of a document: its doc_id, or the hash of its text if it has none."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return [F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(text)).alias("__id"),
+            F.col("doc_id").cast("bigint").isNull().alias("__unnamed")]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for every document that holds an item.
 
     ``containment`` is the share of the item's five-word shingles found in the
     document, at least ``contained``. An item of fewer than five words only
     matches a document that consists of just these words. Null texts hold
-    nothing. Rows that repeat a doc_id count as one document, and those
-    without one are not searched. Texts that share an ``item_id`` are searched
+    nothing. Rows that repeat a doc_id count as one document; those without one
+    are searched text by text and found with a null ``doc_id``. Texts that share an ``item_id`` are searched
     one by one and give the largest share; a null ``item_id`` is found as null.
     """
+    return keyed_leaks(docs, benchmark, contained).select(
+        F.when(~F.col("__unnamed"), F.col("__id")).alias("doc_id"), "item_id", "containment")
+
+
+def keyed_leaks(docs: DataFrame, benchmark: DataFrame, contained: float = CONTAINED) -> DataFrame:
+    """The rows of ``find_leaks`` with the document's key in place of its doc_id."""
     items = stored(benchmark_shingles(benchmark))
     slots = F.explode(F.sequence(F.lit(1), F.lit(SLOTS))).alias("slot")
     values = (items.select("item", "s", "m", slots).groupBy("item", "slot")
               .agg(F.min_by("s", F.xxhash64("s", "slot")).alias("s"), F.first("m").alias("m"))
               .groupBy("item", "s").agg(F.first("m").alias("m")))
-    shingled = (texts(docs).select("doc_id", shingle_hashes(words(F.col("text")), SHINGLE_WORDS).alias("all"))
-                .select("doc_id", F.size("all").alias("n"), F.explode("all").alias("s")))
+    shingled = (texts(docs).select(*document_key(), shingle_hashes(words(F.col("text")), SHINGLE_WORDS).alias("all"))
+                .select(*KEY, F.size("all").alias("n"), F.explode("all").alias("s")))
     pairs = stored(
-        shingled.join(small(stored(values)), "s").groupBy("doc_id", "item")
+        shingled.join(small(stored(values)), "s").groupBy(*KEY, "item")
         .agg(F.count_distinct("s").alias("hits"), F.max("n").alias("n"), F.first("m").alias("m"))
-        .where((F.col("hits") >= 2) | (F.col("n") <= LONG) | (F.col("m") <= 2)).select("doc_id", "item"))
+        .where((F.col("hits") >= 2) | (F.col("n") <= LONG) | (F.col("m") <= 2)).select(*KEY, "item"))
     # Only documents of some pair are read again, and their shingles meet only these pairs' items.
-    held = (texts(docs).join(small(pairs.select("doc_id").distinct()), "doc_id", "left_semi")
-            .select("doc_id", F.explode(F.array_distinct(
+    held = (texts(docs).select(*document_key(), "text").join(small(pairs.select(*KEY).distinct()), KEY, "left_semi")
+            .select(*KEY, F.explode(F.array_distinct(
                 shingle_hashes(words(F.col("text")), SHINGLE_WORDS))).alias("s")))
-    return (held.join(small(items), "s").join(small(pairs), ["doc_id", "item"], "left_semi")
-            .groupBy("doc_id", "item_id", "item").agg((F.count_distinct("s") / F.first("m")).alias("containment"))
+    return (held.join(small(items), "s").join(small(pairs), [*KEY, "item"], "left_semi")
+            .groupBy(*KEY, "item_id", "item").agg((F.count_distinct("s") / F.first("m")).alias("containment"))
             .where(F.col("containment") >= contained)
-            .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
+            .groupBy(*KEY, "item_id").agg(F.max("containment").alias("containment")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with their own columns; rows without a doc_id stay."""
-    found = stored(find_leaks(docs, benchmark).select("doc_id").distinct())
-    return docs.join(small(found), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that hold no benchmark item, with their own columns."""
+    found = stored(keyed_leaks(docs, benchmark).select(*KEY).distinct())
+    return docs.select("*", *document_key()).join(small(found), KEY, "left_anti").select(docs.columns)
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

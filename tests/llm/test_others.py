@@ -95,6 +95,16 @@ def test_leaks_against_exact_containment(spark):
     assert leaks.find_leaks(documents(spark, []), table).count() == 0
 
 
+def test_leaks_in_documents_without_an_id(spark):
+    table = spark.createDataFrame([(1, prose(700, 40))], "item_id bigint, text string")
+    rows = [(None, "before " + prose(700, 40)), (None, prose(3, 40)), (None, None), (4, prose(700, 40)), (5, prose(5, 40))]
+    docs = documents(spark, rows)
+    assert {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, table).collect()} == {(None, 1), (4, 1)}
+    left = leaks.without_leaks(docs, table)
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {rows[1], rows[2], rows[4]}
+
+
 def test_licenses(spark):
     mit = ("Copyright 2020 Someone\n\nPermission is hereby granted, free of charge, to any person obtaining\na copy of this "
            "software.\nThe above copyright notice and this permission notice shall be included in all copies.\n"
