@@ -70,8 +70,9 @@ SELECT * FROM ({HARMONIZED_GREEN_SQL})
 """
 
 # Rule of the trusted and curated layers: 0 < distance <= 30, 0 < passengers < 5, pickup < drop-off.
-VALID_TRIP_SQL = """
-trip_distance > 0 AND trip_distance <= 30
+# NaN lies above every number but outside a file's maximum, which would let it pass the upper bound.
+VALID_TRIP_SQL = f"""
+trip_distance > 0 AND trip_distance <= 30 AND NOT {isnan_sql('trip_distance')}
 AND passenger_count > 0 AND passenger_count < 5
 AND pickup_datetime < dropoff_datetime
 """
@@ -119,7 +120,7 @@ SELECT DISTINCT * FROM ({UNION_FEEDS_SQL}) WHERE {VALID_TRIP_SQL}
 
 QUARANTINE_SQL = f"""
 SELECT * FROM (
-  SELECT *, NOT coalesce(trip_distance > 0 AND trip_distance <= 30, false) AS bad_distance,
+  SELECT *, NOT coalesce(trip_distance > 0 AND trip_distance <= 30 AND NOT {isnan_sql('trip_distance')}, false) AS bad_distance,
          NOT coalesce(passenger_count > 0 AND passenger_count < 5, false) AS bad_passengers,
          NOT coalesce(pickup_datetime < dropoff_datetime, false) AS bad_time_order,
          NOT coalesce({IN_WINDOW_SQL}, false) AS outside_window

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 PERIOD = ("year", "month")
@@ -74,7 +74,7 @@ def _period_condition(periods: list[tuple[int, int]]):
     return period_key().isin(sorted({y * 100 + m for y, m in periods}))
 
 
-def sized(df: DataFrame, files_per_period: int, periods: list[tuple[int, int]]) -> DataFrame:
+def sized(df: DataFrame, files_per_period: int, periods: list[tuple[int, int]], by_rank: bool = False) -> DataFrame:
     """Spread each of ``periods`` over ``files_per_period`` write tasks of its own.
 
     Rows go to one of n buckets by a hash of their whole content, so the
@@ -83,13 +83,29 @@ def sized(df: DataFrame, files_per_period: int, periods: list[tuple[int, int]])
     named by number, so no two share a task and a period has n files unless a
     bucket gets no row. Identical rows share a bucket, so write de-duplicated
     rows this way (as the curated layer does): a record repeated a billion
-    times would otherwise land in one task.
+    times would otherwise land in one task. ``by_rank`` deals the rows out in turn
+    instead, so that no file stays empty; it sorts a period in one task and suits
+    periods of few rows.
     """
     months = [y * 12 + m for y, m in periods]
     first = min(months)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_period))
+    content = F.xxhash64(*[F.col(c) for c in df.columns])
+    place = F.row_number().over(Window.partitionBy(*PERIOD).orderBy(content)) if by_rank else content
+    salt = F.pmod(place, F.lit(files_per_period))
     bucket = (F.col("year") * 12 + F.col("month") - first) * files_per_period + salt
-    return df.repartitionById((max(months) - first + 1) * files_per_period, bucket.cast("int"))
+    partitions = (max(months) - first + 1) * files_per_period
+    return df.withColumn("_bucket", bucket.cast("int")).repartitionById(partitions, "_bucket").drop("_bucket")
+
+
+def short_periods(spark: SparkSession, path: str, periods: list[tuple[int, int]], files: int) -> list[tuple[int, int]]:
+    """Those of ``periods`` that have fewer than ``files`` files though they have as many rows.
+
+    Rows dealt out by hash leave a file empty only where there are few of them. The
+    counts come from the files' own statistics.
+    """
+    held = spark.read.parquet(path).where(_period_condition(periods)).groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("_metadata.file_name").alias("files"))
+    return sorted((r["year"], r["month"]) for r in held.where((F.col("files") < files) & (F.col("rows") >= files)).collect())
 
 
 # Target size of one written file when the file count is derived from the input.
@@ -163,13 +179,15 @@ def replace_partitions(df: DataFrame, path: str, periods: Iterable[tuple[int, in
     out = observed.where(in_list)
     if files_per_period == "auto":
         files_per_period = files_for(df, listed)
-    if files_per_period:
-        out = sized(out, files_per_period, listed)
-    writer = (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*PERIOD))
-    if compression:
-        writer = writer.option("compression", compression)
-    writer.parquet(path)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PERIOD)
+        (writer.option("compression", compression) if compression else writer).parquet(path)
+
+    write(sized(out, files_per_period, listed) if files_per_period else out)
+    short = short_periods(df.sparkSession, path, listed, files_per_period) if files_per_period else []
+    if short:
+        write(sized(df.where(_period_condition(short)), files_per_period, short, by_rank=True))
     metrics = obs.get
     written = {(int(r["year"]), int(r["month"])) for r in (metrics.get("periods") or [])}
     emptied = [p for p in listed if p not in written]

@@ -223,3 +223,12 @@ def test_one_month_leaves_the_others_as_they_are(spark, sf001, scratch):
         assert lake.scan_layer(spark, lake.layer_path(scratch, *n)).count() == before[n][1]
     sizes = lake.period_files(spark, lake.layer_path(scratch, "curated", "trip_data")).where("rows >= 30").collect()
     assert sizes and {r["files"] for r in sizes} == {5}
+
+
+def test_small_periods_get_all_their_files(spark, scratch):
+    rows = [(i, 2020, month) for month, count in ((1, 3), (2, 5), (3, 6), (4, 9), (5, 400)) for i in range(count)]
+    path = f"{scratch}/layer"
+    lake.replace_partitions(spark.createDataFrame(rows, "a int, year int, month int"), path, [(2020, m) for m in range(1, 7)], files_per_period=5)
+    assert {r.month: (r.rows, min(r.files, 5)) for r in lake.period_files(spark, path).collect() if r.month > 1} == {
+        2: (5, 5), 3: (6, 5), 4: (9, 5), 5: (400, 5)}
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("a", "year", "month").collect()) == sorted(rows)
