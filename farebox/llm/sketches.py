@@ -1,10 +1,9 @@
 """Document fingerprints: the shingle hashes below a fixed fraction of the hash range.
 
-Because the threshold is the same for every document, sketches of parts merge
-into the sketch of the whole, and the share of a short document's shingles that
-a long one contains can be read from the two sketches. A document with few
-hashes below the threshold keeps its smallest ones instead, so short texts
-compare too; two sketches are compared below the lower of their thresholds.
+The threshold is the same for every document, however long. So sketches of parts
+merge into the sketch of the whole, and the share of a short document's shingles
+that a long one contains can be read from the two sketches. A text of a few words
+keeps a hash or two, or none, and compares coarsely.
 """
 
 from __future__ import annotations
@@ -12,50 +11,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.shingles import bound, shingle_hashes
+from farebox.llm.shingles import shingle_hashes
 from farebox.llm.tables import shuffle_partitions, table, texts
 
 SHINGLE_WORDS = 5
-#: One in so many shingle hashes is kept.
-SCALE = 32
-#: The least number of hashes that a sketch keeps, if the text has as many.
-LEAST = 64
+#: One in so many shingle hashes is kept; few enough that texts of some twenty words still compare.
+SCALE = 2
 
 _THRESHOLD = -(2 ** 63) + 2 ** 64 // SCALE
 _BLANK = " \t\n\x0b\x0c\r"
 
 
 def sketch(text: Column) -> Column:
-    """Sorted hashes that stand for a text; a text without words has the hash of no word."""
+    """Sorted hashes that stand for a text; a text without words counts as one word without letters."""
     words = F.split(F.btrim(F.lower(text), F.lit(_BLANK)), "[\\x09-\\x0D ]+")
+    return F.sort_array(F.array_distinct(F.filter(shingle_hashes(words, SHINGLE_WORDS), lambda h: h < F.lit(_THRESHOLD))))
 
-    def chosen(hashes):
-        low = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h < F.lit(_THRESHOLD))))
-        return bound(low, lambda kept: F.when(F.size(kept) >= LEAST, kept).otherwise(
-            F.slice(F.sort_array(F.array_distinct(hashes)), 1, LEAST)))
 
-    return bound(shingle_hashes(words, SHINGLE_WORDS), chosen)
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of everything that two sketches stand for."""
+    return F.sort_array(F.array_union(a, b))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of the shingles behind sketch ``a`` that are also behind ``b``."""
-    def limit(s):
-        return F.when(F.size(s) < LEAST, F.lit(2 ** 63 - 1)).otherwise(
-            F.greatest(F.lit(_THRESHOLD), F.element_at(s, -1)))
+    """Estimated share of the shingles behind sketch ``a`` that are also behind ``b``.
 
-    def share(top):
-        own = F.filter(a, lambda h: h <= top)
-        return F.coalesce(F.try_divide(F.size(F.array_intersect(own, b)), F.size(own)), F.lit(0.0))
-
-    return bound(F.least(limit(a), limit(b)), share)
+    An empty sketch is contained in another empty one only.
+    """
+    return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a)).otherwise((F.size(b) == 0).cast("double"))
 
 
 def fingerprint(hashes: Column) -> Column:
-    """A sketch as text: 16 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+    """A sketch as text: its scale, then 16 hexadecimal digits for each hash."""
+    return F.concat(F.lit(f"{SCALE}:"), F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
+
+
+#: Ranges of ids for each shuffle partition, so that these come out about equal.
+_RANGES = 8
 
 
-def followed(docs: DataFrame, buckets: int | None = None) -> tuple[DataFrame, Window]:
+def followed(docs: DataFrame, parts: int | None = None) -> tuple[DataFrame, Window]:
     """``docs`` (``doc_id``, ``text``) laid out so that a window sees each document's successor.
 
     Documents are cut into ranges of doc_id of about equal size. The first
@@ -63,11 +58,13 @@ def followed(docs: DataFrame, buckets: int | None = None) -> tuple[DataFrame, Wi
     range to the last, with ``guard`` set: successors never lie in another
     range, and no task sorts more than a range. Drop the guard rows afterwards.
     """
-    buckets = buckets or 8 * shuffle_partitions(docs.sparkSession)
+    parts = parts or shuffle_partitions(docs.sparkSession)
     keyed = docs.withColumn("id", F.coalesce("doc_id", F.lit(-(2 ** 63))))
-    steps = [i / buckets for i in range(buckets)]
-    found = keyed.agg(F.min("id"), F.percentile_approx("id", steps, 100 * buckets)).first()
-    starts = sorted({found[0], *(found[1] or [])} - {None}) or [0]
+    # Ids are first cut into ranges, a task for each, which then names the starts of smaller ones.
+    steps = [i / _RANGES for i in range(1, _RANGES)]
+    found = (keyed.select("id").repartitionByRange(parts, "id").groupBy(F.spark_partition_id())
+             .agg(F.min("id"), F.percentile_approx("id", steps, 100 * _RANGES)).collect())
+    starts = sorted({x for _, low, cuts in found for x in (low, *cuts)}) or [0]
     bounds = F.lit(starts)
     jumps = F.lit([2 ** k for k in reversed(range(len(starts).bit_length()))])
     # Binary search: how many ranges start at or before the id.

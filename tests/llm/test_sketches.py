@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from corpus import ODD, documents, prose
-from farebox.llm.sketches import sketch_edits
+from farebox.llm.sketches import containment, merged, sketch, sketch_edits
 
 
 def edits(rows):
@@ -50,3 +52,23 @@ def test_one_row_and_none(spark):
     (only,) = sketch_edits(documents(spark, [(1, "a b c d e f g h")])).collect()
     assert only.near_next == 1 and only.edited_sha256 == hashlib.sha256(b"a b c d e f a b").hexdigest()
     assert sketch_edits(documents(spark, [])).collect() == []
+
+
+def test_merged_parts_equal_the_whole(spark):
+    rows = []
+    for seed, size in ((1, 12), (2, 90), (3, 3000)):
+        words = prose(seed, size).split()
+        cut = size // 3
+        # Both parts hold the four words that shingles across the cut begin with.
+        rows.append((" ".join(words), " ".join(words[:cut + 4]), " ".join(words[cut:])))
+    whole, first, second = (sketch(F.col(c)) for c in ("whole", "first", "second"))
+    got = spark.createDataFrame(rows, "whole string, first string, second string").select(
+        whole.alias("whole"), merged(first, second).alias("parts"), containment(second, whole).alias("held")).collect()
+    assert all(r.whole == r.parts and r.held == 1 for r in got)
+
+
+def test_every_text_has_the_same_threshold(spark):
+    texts = [prose(7, n) for n in (8, 40, 400, 20000)]
+    kept = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(sketch(F.col("text"))).collect()]
+    assert all(h < 0 for hashes in kept for h in hashes)
+    assert all(abs(len(k) / (len(t.split()) - 4) - 0.5) < 0.15 for k, t in zip(kept[1:], texts[1:]))
