@@ -21,6 +21,8 @@ from farebox.llm.tables import stored
 
 #: Words of the shortest line that may have two edits.
 LONG_WORDS = 10
+#: Text of a chunk in bytes: a chunk's triples take many times its text.
+_CHUNK_BYTES = 4 << 20
 #: Bytes of text whose words are hashed at once.
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -71,7 +73,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def triples(table: pa.Table):
-    """A chunk's lines in a fixed order, their numbers of words, and each triple's hash (48 bits) and line."""
+    """A chunk's lines in a fixed order, their numbers of words, and each triple's hash and line."""
     table = table.sort_by([("place", "ascending")])
     data, starts = joined_texts(table["text"])
     # Every line ends with a blank of its own.
@@ -81,7 +83,20 @@ def triples(table: pa.Table):
     line = np.repeat(np.arange(len(size)), size)
     first = np.flatnonzero(line[2:] == line[:-2])
     keys = mix(words[first] + mix(words[first + 1] + mix(words[first + 2])))
-    return table, size, keys >> np.uint64(16) << np.uint64(16), line[first]
+    return table, size, keys, line[first]
+
+
+def spare_bits(chunks: int) -> int:
+    """Low bits of a hash that triples can do without when they are counted, in whole bytes.
+
+    Those left tell sixteen times as many triples apart as the corpus has. Two that
+    still look alike count as one that is common, which hides no partner.
+    """
+    return max(0, 64 - 8 * -(-((chunks * _CHUNK_BYTES // 4).bit_length() + 4) // 8))
+
+
+def shortened(keys: np.ndarray, spare: int) -> np.ndarray:
+    return keys >> np.uint64(spare) << np.uint64(spare)
 
 
 def distinct_triples(keys: np.ndarray, line: np.ndarray):
@@ -96,12 +111,12 @@ def distinct_triples(keys: np.ndarray, line: np.ndarray):
     return ordered[new], np.minimum(lines, 255).astype(np.uint8), places
 
 
-def offer_triples(buckets: int):
+def offer_triples(buckets: int, spare: int):
     """Task: the distinct triples of a chunk and their numbers of lines, for each bucket."""
     def run(table: pa.Table) -> pa.Table:
         chunk = table["chunk"][0].as_py()
         _, _, keys, line = triples(table)
-        keys, lines, _ = distinct_triples(keys, line)
+        keys, lines, _ = distinct_triples(shortened(keys, spare), line)
         edges = bucket_edges(keys, buckets)
         spans = [(b, s, e) for b, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
         return pa.table({"bucket": pa.array([b for b, _, _ in spans], pa.int32()),
@@ -123,25 +138,28 @@ def rate_triples(table: pa.Table) -> pa.Table:
                      "common": pa.array([common[s:e].tobytes() for s, e in zip(at, at[1:])], pa.binary())})
 
 
-def choose_triples(lines: pa.Table, rated: pa.Table) -> pa.Table:
+def choose_triples(spare: int):
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
-    out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "keys": pa.array([], pa.list_(pa.int64()))}
-    if lines.num_rows and rated.num_rows:
-        table, size, keys, line = triples(lines)
-        _, _, places = distinct_triples(keys, line)
-        common = np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8)[places]
-        order = np.lexsort((keys, common, line))
-        keys, common = keys[order], common[order]
-        count = size - 2
-        begin = np.cumsum(count) - count
-        touched = 3 * (size // 5)
-        single = np.bincount(line, common == 0, len(size)).astype(np.int64)
-        held = np.flatnonzero(single <= touched)
-        chosen = [np.unique(keys[b + s:b + t + 1]).view(np.int64) for b, s, t in zip(begin[held], single[held], touched[held])]
-        kept = table.take(pa.array(held))
-        out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
-               "keys": pa.array(chosen, pa.list_(pa.int64()))}
-    return pa.table(out)
+    def run(lines: pa.Table, rated: pa.Table) -> pa.Table:
+        out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "keys": pa.array([], pa.list_(pa.int64()))}
+        if lines.num_rows and rated.num_rows:
+            table, size, keys, line = triples(lines)
+            _, _, places = distinct_triples(shortened(keys, spare), line)
+            common = np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8)[places]
+            order = np.lexsort((keys, common, line))
+            keys, common = keys[order], common[order]
+            count = size - 2
+            begin = np.cumsum(count) - count
+            touched = 3 * (size // 5)
+            single = np.bincount(line, common == 0, len(size)).astype(np.int64)
+            held = np.flatnonzero(single <= touched)
+            chosen = [np.unique(keys[b + s:b + t + 1]).view(np.int64) for b, s, t in zip(begin[held], single[held], touched[held])]
+            kept = table.take(pa.array(held))
+            out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
+                   "keys": pa.array(chosen, pa.list_(pa.int64()))}
+        return pa.table(out)
+
+    return run
 
 
 def edited_lines(lines: DataFrame) -> DataFrame:
@@ -150,12 +168,13 @@ def edited_lines(lines: DataFrame) -> DataFrame:
     ``lines`` holds distinct lines of ``LONG_WORDS`` words or more as ``place`` and ``line``.
     """
     ended = lines.select("place", F.concat("line", F.lit(" ")).alias("text"))
-    count = chunk_count(ended)
+    count = chunk_count(ended, _CHUNK_BYTES)
+    spare = spare_bits(count)
     own = ended.select("place", "text", chunk_of(count, "place"))
-    offered = own.groupBy("chunk").applyInArrow(offer_triples(count), "bucket int, chunk int, keys binary, lines binary")
+    offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, lines binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples, "place decimal(38,0), line string, keys array<bigint>"))
+        choose_triples(spare), "place decimal(38,0), line string, keys array<bigint>"))
     keys = held.select("place", F.explode("keys").alias("key"))
     text = held.select("place", "line")
 

@@ -161,7 +161,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and texts without repeats stay as they are; null text stays null. Rows
     that repeat a doc_id and text count as one document.
     """
-    gone = repeated_lines(docs).withColumnsRenamed({"id": "__id", "th": "__th", "gone": "__at"})
+    gone = stored(repeated_lines(docs)).withColumnsRenamed({"id": "__id", "th": "__th", "gone": "__at"})
+    size = gone.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("__at")), F.lit(0))).first()
+    # Rows of two numbers, and four bytes for each position: texts then stay where they are.
+    gone = F.broadcast(gone) if size[0] + size[1] <= BROADCAST_KEYS else gone
     left = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(__at, i)), '\\n')")
     keyed = docs.select("*", *(c.alias(n) for c, n in zip(document_key(), ("__id", "__th"))))
     return (keyed.join(gone, ["__id", "__th"], "left")
