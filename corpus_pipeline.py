@@ -48,7 +48,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored in the cluster's shared checkpoint folder."""
+    """Apply all stages to ``documents``; each result is stored in the cluster's shared checkpoint folder.
+
+    A null text is judged like an empty one and goes or stays with it. Of rows that
+    repeat a text the first stays, whatever their ids; rows without a ``doc_id``
+    count as the last. An empty table gives an empty result.
+    """
     docs = table(spark, tables_dir, "documents")
     folder = run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

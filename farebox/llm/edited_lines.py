@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.chunks import bucket_edges, chunk_count, chunk_of, joined_texts, mix, pack_sorted, unpack_sorted
-from farebox.llm.tables import stored
+from farebox.llm.tables import BROADCAST_KEYS, small, stored
 
 #: Words of the shortest line that may have two edits.
 LONG_WORDS = 10
 #: Text of a chunk in bytes: a chunk's triples take many times its text.
 _CHUNK_BYTES = 4 << 20
 #: Bytes of text whose words are hashed at once.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -73,7 +73,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def triples(table: pa.Table):
-    """A chunk's lines in a fixed order, their numbers of words, and each triple's hash and line."""
+    """A chunk's lines in a fixed order, their numbers of words, each triple's hash and line, and the words' hashes."""
     table = table.sort_by([("place", "ascending")])
     data, starts = joined_texts(table["text"])
     # Every line ends with a blank of its own.
@@ -83,7 +83,7 @@ def triples(table: pa.Table):
     line = np.repeat(np.arange(len(size)), size)
     first = np.flatnonzero(line[2:] == line[:-2])
     keys = mix(words[first] + mix(words[first + 1] + mix(words[first + 2])))
-    return table, size, keys, line[first]
+    return table, size, keys, line[first], words
 
 
 def spare_bits(chunks: int) -> int:
@@ -115,7 +115,7 @@ def offer_triples(buckets: int, spare: int):
     """Task: the distinct triples of a chunk and their numbers of lines, for each bucket."""
     def run(table: pa.Table) -> pa.Table:
         chunk = table["chunk"][0].as_py()
-        _, _, keys, line = triples(table)
+        _, _, keys, line, _ = triples(table)
         keys, lines, _ = distinct_triples(shortened(keys, spare), line)
         edges = bucket_edges(keys, buckets)
         spans = [(b, s, e) for b, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
@@ -138,12 +138,24 @@ def rate_triples(table: pa.Table) -> pa.Table:
                      "common": pa.array([common[s:e].tobytes() for s, e in zip(at, at[1:])], pa.binary())})
 
 
+def signatures(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Two numbers for each line: whether an odd number of its words falls on each of 128 bits.
+
+    One edit takes away a word and adds one at most, so it changes two bits at most.
+    """
+    line = np.repeat(np.arange(len(size)), size)
+    odd = np.bincount(line * 128 + (words >> np.uint64(57)).astype(np.int64), minlength=128 * len(size)) & 1
+    return np.packbits(odd.astype(bool).reshape(-1, 128), axis=1).view(np.int64)
+
+
 def choose_triples(spare: int):
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
     def run(lines: pa.Table, rated: pa.Table) -> pa.Table:
-        out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "keys": pa.array([], pa.list_(pa.int64()))}
+        out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
+               "s0": pa.array([], pa.int64()), "s1": pa.array([], pa.int64()), "keys": pa.array([], pa.list_(pa.int64()))}
         if lines.num_rows and rated.num_rows:
-            table, size, keys, line = triples(lines)
+            table, size, keys, line, words = triples(lines)
+            signs = signatures(words, size)
             _, _, places = distinct_triples(shortened(keys, spare), line)
             common = np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8)[places]
             order = np.lexsort((keys, common, line))
@@ -156,6 +168,7 @@ def choose_triples(spare: int):
             chosen = [np.unique(keys[b + s:b + t + 1]).view(np.int64) for b, s, t in zip(begin[held], single[held], touched[held])]
             kept = table.take(pa.array(held))
             out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
+                   "n": pa.array(size[held], pa.int32()), "s0": pa.array(signs[held, 0]), "s1": pa.array(signs[held, 1]),
                    "keys": pa.array(chosen, pa.list_(pa.int64()))}
         return pa.table(out)
 
@@ -174,21 +187,28 @@ def edited_lines(lines: DataFrame) -> DataFrame:
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, lines binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples(spare), "place decimal(38,0), line string, keys array<bigint>"))
-    keys = held.select("place", F.explode("keys").alias("key"))
+        choose_triples(spare), "place decimal(38,0), line string, n int, s0 bigint, s1 bigint, keys array<bigint>"))
     text = held.select("place", "line")
+    # Sent to its keys once; the earliest line of a key and all its lines are then found in place.
+    keys = held.select("place", "n", "s0", "s1", F.explode("keys").alias("key")).repartition("key")
 
     @F.pandas_udf("boolean")
     def verified(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([within_edits(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    def near(pairs):
-        other = text.withColumnsRenamed({"place": "partner", "line": "other"})
-        return (pairs.where("partner < place").distinct().join(text, "place").join(other, "partner")
-                .where(verified("line", "other")).select("place").distinct())
+    def near(lines, partners):
+        """Places of ``lines`` that are within their bound of one of ``partners``, whose columns end in ``_``."""
+        bound = F.floor(F.least("n", "n_") / 5)
+        bits = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_"))) for s in ("s0", "s1"))
+        alike = (F.col("place_") < F.col("place")) & (F.abs(F.col("n") - F.col("n_")) <= bound) & (bits <= 2 * bound)
+        pairs = lines.join(partners, (F.col("key") == F.col("key_")) & alike).select("place", "place_").distinct()
+        other = text.withColumnsRenamed({"place": "place_", "line": "other"})
+        return pairs.join(text, "place").join(other, "place_").where(verified("line", "other")).select("place").distinct()
 
+    named = {c: f"{c}_" for c in ("key", "place", "n", "s0", "s1")}
     # Most near lines are close to the earliest line of a triple; only the others meet every earlier line.
-    first = keys.groupBy("key").agg(F.min("place").alias("partner"), F.max("place").alias("last")).where("partner < last")
-    soon = stored(near(keys.join(first.drop("last"), "key").select("place", "partner")))
-    rest = keys.join(soon, "place", "left_anti")
-    return soon.union(near(rest.join(keys.withColumnRenamed("place", "partner"), "key").select("place", "partner")))
+    first = (keys.groupBy("key").agg(F.min(F.struct("place", "n", "s0", "s1")).alias("first"), F.max("place").alias("last"))
+             .where("first.place < last").select("key", "first.*").withColumnsRenamed(named))
+    soon = stored(near(keys, first))
+    rest = keys.join(small(soon, BROADCAST_KEYS), "place", "left_anti")
+    return soon.union(near(rest, keys.withColumnsRenamed(named)))

@@ -25,13 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.edited_lines import LONG_WORDS, edited_lines
-from farebox.llm.tables import small, stored, table, texts
+from farebox.llm.tables import BROADCAST_KEYS, small, stored, table, texts
 from farebox.session import ship_package
 
 #: One edit in five words keeps a similarity of 0.8; shorter lines only match exactly.
 MIN_WORDS = 5
-#: Hashes (8 bytes each) of candidate lines or keys that may be broadcast.
-BROADCAST_KEYS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BACK = np.uint64(pow(_BASE, -1, 1 << 64))

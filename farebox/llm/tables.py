@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Rows of a key table (a few hundred bytes each at most) that may be broadcast.
 BROADCAST_ROWS = 200_000
+#: Single hashes or places (8 to 24 bytes each) that may be broadcast.
+BROADCAST_KEYS = 1_000_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

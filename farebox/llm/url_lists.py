@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.llm.tables import BROADCAST_ROWS, stored
+
 
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals [``since``, ``until``) in which each ``host`` is listed; open ones have a null ``until``.
@@ -37,16 +39,19 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``captures`` has ``url`` and ``fetched_at``; its columns of the new names
     are replaced. Captures without a host or a time are never blocked. Hosts
     are matched once each, and the captures then join their host's intervals on
-    the host alone, a join whose hot keys can be split.
+    the host alone. Few intervals are sent to the captures; for many the join moves both
+    sides, and its hot keys can be split.
     """
     seen = captures.drop("host", "blocked", "entry").withColumn("host", host_of(F.col("url")))
     above = F.transform(F.sequence(F.lit(1), F.size("parts")), lambda i: F.array_join(
         F.slice("parts", i, F.size("parts") - i + 1), "."))
     domains = (seen.select("host").distinct().where("host <> ''").withColumn("parts", F.split("host", "\\."))
                .select(F.col("host").alias("__host"), F.explode(above).alias("entry")))
-    spans = (domains.join(validity(entries).withColumnRenamed("host", "entry"), "entry").groupBy("__host")
+    spans = stored(domains.join(validity(entries).withColumnRenamed("host", "entry"), "entry").groupBy("__host")
              .agg(F.sort_array(F.collect_list(F.struct(
                  (-F.length("entry")).alias("rank"), "entry", "since", "until"))).alias("__spans")))
+    count = spans.agg(F.coalesce(F.sum(F.size("__spans")), F.lit(0))).first()[0]
+    spans = F.broadcast(spans) if count <= BROADCAST_ROWS else spans
     time = F.col("fetched_at").cast("timestamp")
     active = F.filter("__spans", lambda s: (s["since"] <= time) & (s["until"].isNull() | (time < s["until"])))
     return (seen.join(spans, F.col("host") == F.col("__host"), "left")
