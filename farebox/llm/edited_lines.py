@@ -60,21 +60,21 @@ def within_edits(a: str, b: str) -> bool:
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of every word of ``data``; each ends before a position of ``ends``."""
     out, begin, at = [], 0, 0
+    longest = min(len(data), max(_BLOCK, int(np.diff(ends, prepend=-1).max(initial=0)))) + 1
+    power = np.cumprod(np.full(longest, _BASE, np.uint64))
+    back = np.cumprod(np.full(longest, pow(_BASE, -1, 1 << 64), np.uint64))
     while at < len(ends):
         to = max(at + 1, int(np.searchsorted(ends, begin + _BLOCK)))
         part, stop = data[begin:ends[to - 1] + 1].astype(np.uint64), ends[at:to] - begin
         start = np.r_[0, stop[:-1] + 1]
-        power = np.cumprod(np.full(len(part), _BASE, np.uint64))
-        back = np.cumprod(np.full(len(part), pow(_BASE, -1, 1 << 64), np.uint64))
-        upto = np.r_[np.uint64(0), np.cumsum((part * np.uint64(0x100000001B3) + np.uint64(99991)) * power)]
+        upto = np.r_[np.uint64(0), np.cumsum((part * np.uint64(0x100000001B3) + np.uint64(99991)) * power[:len(part)])]
         out.append(mix((upto[stop] - upto[start]) * back[start]))
         begin, at = int(ends[to - 1]) + 1, to
     return np.concatenate(out)
 
 
 def triples(table: pa.Table):
-    """A chunk's lines in a fixed order, their numbers of words, each triple's hash and line, and the words' hashes."""
-    table = table.sort_by([("place", "ascending")])
+    """For a chunk's lines: their numbers of words, each triple's hash and line, and the words' hashes."""
     data, starts = joined_texts(table["text"])
     # Every line ends with a blank of its own.
     ends = np.flatnonzero(data == 32)
@@ -83,7 +83,7 @@ def triples(table: pa.Table):
     line = np.repeat(np.arange(len(size)), size)
     first = np.flatnonzero(line[2:] == line[:-2])
     keys = mix(words[first] + mix(words[first + 1] + mix(words[first + 2])))
-    return table, size, keys, line[first], words
+    return size, keys, line[first], words
 
 
 def spare_bits(chunks: int) -> int:
@@ -99,41 +99,36 @@ def shortened(keys: np.ndarray, spare: int) -> np.ndarray:
     return keys >> np.uint64(spare) << np.uint64(spare)
 
 
-def distinct_triples(keys: np.ndarray, line: np.ndarray):
-    """Sorted distinct keys, the number of lines that hold each (255 for more), and each triple's place among them."""
-    order = np.argsort(keys, kind="stable")
-    ordered, owner = keys[order], line[order]
-    new = np.r_[True, ordered[1:] != ordered[:-1]]
-    rank = np.cumsum(new) - 1
-    lines = np.bincount(rank[new | np.r_[True, owner[1:] != owner[:-1]]])
-    places = np.empty(len(keys), np.int64)
-    places[order] = rank
-    return ordered[new], np.minimum(lines, 255).astype(np.uint8), places
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct value of sorted keys starts, and how often it occurs."""
+    start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+    return start, np.diff(start, append=len(ordered))
 
 
 def offer_triples(buckets: int, spare: int):
-    """Task: the distinct triples of a chunk and their numbers of lines, for each bucket."""
+    """Task: the distinct triples of a chunk and how often each occurs (255 for more), for each bucket."""
     def run(table: pa.Table) -> pa.Table:
         chunk = table["chunk"][0].as_py()
-        _, _, keys, line, _ = triples(table)
-        keys, lines, _ = distinct_triples(shortened(keys, spare), line)
+        keys = np.sort(shortened(triples(table)[1], spare))
+        start, times = runs(keys)
+        keys, times = keys[start], np.minimum(times, 255).astype(np.uint8)
         edges = bucket_edges(keys, buckets)
         spans = [(b, s, e) for b, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
         return pa.table({"bucket": pa.array([b for b, _, _ in spans], pa.int32()),
                          "chunk": pa.array([chunk] * len(spans), pa.int32()),
                          "keys": pa.array([pack_sorted(keys[s:e]) for _, s, e in spans], pa.binary()),
-                         "lines": pa.array([lines[s:e].tobytes() for _, s, e in spans], pa.binary())})
+                         "times": pa.array([times[s:e].tobytes() for _, s, e in spans], pa.binary())})
 
     return run
 
 
 def rate_triples(table: pa.Table) -> pa.Table:
-    """Task: for every chunk's triples of a bucket, how common they are: 0 for a single line, then by powers of two."""
+    """Task: for every chunk's triples of a bucket, how common they are: 0 for a single one, then by powers of two."""
     rows = table.to_pydict()
     parts = [unpack_sorted(x) for x in rows["keys"]]
     _, places = np.unique(np.concatenate(parts), return_inverse=True)
-    lines = np.bincount(places, np.frombuffer(b"".join(rows["lines"]), np.uint8))
-    common, at = np.ceil(np.log2(lines)).astype(np.uint8)[places], np.cumsum([0, *map(len, parts)])
+    times = np.bincount(places, np.frombuffer(b"".join(rows["times"]), np.uint8))
+    common, at = np.ceil(np.log2(times)).astype(np.uint8)[places], np.cumsum([0, *map(len, parts)])
     return pa.table({"chunk": pa.array(rows["chunk"], pa.int32()), "bucket": pa.array(rows["bucket"], pa.int32()),
                      "common": pa.array([common[s:e].tobytes() for s, e in zip(at, at[1:])], pa.binary())})
 
@@ -154,37 +149,43 @@ def choose_triples(spare: int):
         out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
                "s0": pa.array([], pa.int64()), "s1": pa.array([], pa.int64()), "keys": pa.array([], pa.list_(pa.int64()))}
         if lines.num_rows and rated.num_rows:
-            table, size, keys, line, words = triples(lines)
-            signs = signatures(words, size)
-            _, _, places = distinct_triples(shortened(keys, spare), line)
-            common = np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8)[places]
-            order = np.lexsort((keys, common, line))
-            keys, common = keys[order], common[order]
-            count = size - 2
-            begin = np.cumsum(count) - count
+            size, keys, line, words = triples(lines)
+            brief = shortened(keys, spare)
+            order = np.argsort(brief)
+            common = np.repeat(np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8),
+                               runs(brief[order])[1])
+            keys, line = keys[order], line[order]
             touched = 3 * (size // 5)
-            single = np.bincount(line, common == 0, len(size)).astype(np.int64)
-            held = np.flatnonzero(single <= touched)
-            chosen = [np.unique(keys[b + s:b + t + 1]).view(np.int64) for b, s, t in zip(begin[held], single[held], touched[held])]
-            kept = table.take(pa.array(held))
+            single = np.bincount(line[common == 0], minlength=len(size))
+            hopeful = single <= touched
+            held = np.flatnonzero(hopeful)
+            # Only the few lines that may have a partner have their triples put in order.
+            left = (common > 0) & hopeful[line]
+            keys, common, line = keys[left], common[left], line[left]
+            order = np.lexsort((keys, common, line))
+            keys, begin = keys[order], np.searchsorted(line[order], held)
+            chosen = [np.unique(keys[b:b + t + 1]).view(np.int64) for b, t in zip(begin, (touched - single)[held])]
+            signs = signatures(words[np.repeat(hopeful, size)], size[held])
+            kept = lines.take(pa.array(held))
             out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
-                   "n": pa.array(size[held], pa.int32()), "s0": pa.array(signs[held, 0]), "s1": pa.array(signs[held, 1]),
+                   "n": pa.array(size[held], pa.int32()), "s0": pa.array(signs[:, 0]), "s1": pa.array(signs[:, 1]),
                    "keys": pa.array(chosen, pa.list_(pa.int64()))}
         return pa.table(out)
 
     return run
 
 
-def edited_lines(lines: DataFrame) -> DataFrame:
+def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``place`` of the lines that are within their bound of edits from an earlier one.
 
-    ``lines`` holds distinct lines of ``LONG_WORDS`` words or more as ``place`` and ``line``.
+    ``lines`` holds distinct lines of ``LONG_WORDS`` words or more as ``place`` and ``line``;
+    the texts of ``docs``, which they come from, tell how many chunks to make.
     """
     ended = lines.select("place", F.concat("line", F.lit(" ")).alias("text"))
-    count = chunk_count(ended, _CHUNK_BYTES)
+    count = chunk_count(docs, _CHUNK_BYTES)
     spare = spare_bits(count)
     own = ended.select("place", "text", chunk_of(count, "place"))
-    offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, lines binary")
+    offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, times binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
         choose_triples(spare), "place decimal(38,0), line string, n int, s0 bigint, s1 bigint, keys array<bigint>"))

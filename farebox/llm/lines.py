@@ -75,10 +75,12 @@ def line_table(docs: DataFrame) -> DataFrame:
         half.cast("decimal(20,0)") * F.lit(2 ** 32).cast("decimal(10,0)") + F.col("th").bitwiseAND(2 ** 32 - 1))
     place = (F.col("id").cast("decimal(19,0)") * F.lit(str(2 ** 63)).cast("decimal(19,0)")
              + hashed * F.lit(2 ** 31).cast("decimal(10,0)"))
-    return (texts(docs).select(*document_key(), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    # What belongs to a document is worked out before its lines are told apart, not for each of them.
+    own = texts(docs).select(*document_key(), "text").withColumn("start", place.cast("decimal(38,0)"))
+    return (own.select("id", "th", "start", F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.trim("line") != "")
-            .withColumns({"h": F.xxhash64("line"), "g": F.xxhash64(F.lit(1), "line"),
-                          "place": (place + F.col("at")).cast("decimal(38,0)")}))
+            .select("id", "th", "at", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
+                    (F.col("start") + F.col("at")).cast("decimal(38,0)").alias("place")))
 
 
 def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id``, ``th`` and ``gone``, the positions of the lines to remove, for each document that has any."""
     ship_package(docs.sparkSession)
     lines = line_table(docs)
-    n = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
+    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
     sized = lines.withColumn("n", n)
 
     def half(words, side):
@@ -144,11 +146,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     again = known.where("place < last").select("h", "g", F.col("place").alias("first"))
     distinct = (sized.where(F.col("n") >= LONG_WORDS).join(small(again, BROADCAST_KEYS), ["h", "g"], "left")
                 .where("first is null or place = first").select("place", "line"))
-    edited = known.join(edited_lines(distinct), "place", "left_semi").select("h", "g")
+    edited = known.join(edited_lines(distinct, texts(docs)), "place", "left_semi").select("h", "g")
     near = near_lines(lines, known).union(edited).distinct().withColumn("near", F.lit(True))
     repeats = (known.join(near, ["h", "g"], "left").where("near or place < last")
                .select("h", "g", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (lines.select("id", "th", "at", "h", "g", "place").join(repeats, ["h", "g"]).where("near or first < place")
+    return (lines.select("id", "th", "at", "h", "g", "place").join(small(stored(repeats)), ["h", "g"]).where("near or first < place")
             .groupBy("id", "th").agg(F.collect_set("at").alias("gone")))
 
 
