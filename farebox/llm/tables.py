@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 #: Single hashes or places (8 to 24 bytes each) that may be broadcast.
 BROADCAST_KEYS = 1_000_000
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,13 +37,23 @@ def fold(modulus: int):
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the cluster's shared checkpoint folder."""
+    """``df`` computed once and kept in the cluster's shared checkpoint folder.
+
+    The shuffle files that led to it are removed then: nothing reads them again,
+    and the steps of a long job would otherwise fill the executors' disks.
+    """
     from farebox.session import checkpoint_root
 
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint()
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        # A query follows the setting that holds when it is made.
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_CLEANUP, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
