@@ -25,6 +25,8 @@ LONG_WORDS = 10
 _CHUNK_BYTES = 4 << 20
 #: Bytes of text whose words are hashed at once.
 _BLOCK = 1 << 17
+#: Numbers of 64 bits that tell two lines of up to some hundred words apart.
+_SIGNS = 8
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -134,20 +136,24 @@ def rate_triples(table: pa.Table) -> pa.Table:
 
 
 def signatures(words: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Two numbers for each line: whether an odd number of its words falls on each of 128 bits.
+    """``_SIGNS`` numbers for each line: whether an odd number of its words falls on each of their bits.
 
     One edit takes away a word and adds one at most, so it changes two bits at most.
     """
-    line = np.repeat(np.arange(len(size)), size)
-    odd = np.bincount(line * 128 + (words >> np.uint64(57)).astype(np.int64), minlength=128 * len(size)) & 1
-    return np.packbits(odd.astype(bool).reshape(-1, 128), axis=1).view(np.int64)
+    bits, begin, out = 64 * _SIGNS, np.r_[0, np.cumsum(size)], [np.zeros((0, _SIGNS), np.int64)]
+    for at in range(0, len(size), 4096):
+        part = size[at:at + 4096]
+        bit = (words[begin[at]:begin[at + len(part)]] >> np.uint64(40)).astype(np.int64) % bits
+        odd = np.bincount(np.repeat(np.arange(len(part)), part) * bits + bit, minlength=bits * len(part)) & 1
+        out.append(np.packbits(odd.astype(bool).reshape(-1, bits), axis=1).view(np.int64))
+    return np.concatenate(out)
 
 
 def choose_triples(spare: int):
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
     def run(lines: pa.Table, rated: pa.Table) -> pa.Table:
         out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
-               "s0": pa.array([], pa.int64()), "s1": pa.array([], pa.int64()), "keys": pa.array([], pa.list_(pa.int64()))}
+               "signs": pa.array([], pa.list_(pa.int64())), "keys": pa.array([], pa.list_(pa.int64()))}
         if lines.num_rows and rated.num_rows:
             size, keys, line, words = triples(lines)
             brief = shortened(keys, spare)
@@ -168,7 +174,7 @@ def choose_triples(spare: int):
             signs = signatures(words[np.repeat(hopeful, size)], size[held])
             kept = lines.take(pa.array(held))
             out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
-                   "n": pa.array(size[held], pa.int32()), "s0": pa.array(signs[:, 0]), "s1": pa.array(signs[:, 1]),
+                   "n": pa.array(size[held], pa.int32()), "signs": pa.array(list(signs), pa.list_(pa.int64())),
                    "keys": pa.array(chosen, pa.list_(pa.int64()))}
         return pa.table(out)
 
@@ -188,28 +194,45 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, times binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples(spare), "place decimal(38,0), line string, n int, s0 bigint, s1 bigint, keys array<bigint>"))
+        choose_triples(spare), "place decimal(38,0), line string, n int, signs array<bigint>, keys array<bigint>"))
     text = held.select("place", "line")
-    # Sent to its keys once; the earliest line of a key and all its lines are then found in place.
-    keys = held.select("place", "n", "s0", "s1", F.explode("keys").alias("key")).repartition("key")
 
     @F.pandas_udf("boolean")
     def verified(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([within_edits(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    def near(lines, partners):
+    def near(lines, partners, signs):
         """Places of ``lines`` that are within their bound of one of ``partners``, whose columns end in ``_``."""
         bound = F.floor(F.least("n", "n_") / 5)
-        bits = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_"))) for s in ("s0", "s1"))
-        alike = (F.col("place_") < F.col("place")) & (F.abs(F.col("n") - F.col("n_")) <= bound) & (bits <= 2 * bound)
-        pairs = lines.join(partners, (F.col("key") == F.col("key_")) & alike).select("place", "place_").distinct()
+        bits = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_"))) for s in signs)
+        # A replaced word changes two bits, a missing one changes one bit and the length.
+        alike = (F.col("place_") < F.col("place")) & (bits + F.abs(F.col("n") - F.col("n_")) <= 2 * bound)
+        # Two lines that also share the triple before this one have met there.
+        new = F.coalesce(F.col("before") != F.col("before_"), F.lit(True))
+        pairs = lines.join(partners, (F.col("key") == F.col("key_")) & alike & new).select("place", "place_").distinct()
         other = text.withColumnsRenamed({"place": "place_", "line": "other"})
         return pairs.join(text, "place").join(other, "place_").where(verified("line", "other")).select("place").distinct()
 
-    named = {c: f"{c}_" for c in ("key", "place", "n", "s0", "s1")}
-    # Most near lines are close to the earliest line of a triple; only the others meet every earlier line.
-    first = (keys.groupBy("key").agg(F.min(F.struct("place", "n", "s0", "s1")).alias("first"), F.max("place").alias("last"))
-             .where("first.place < last").select("key", "first.*").withColumnsRenamed(named))
-    soon = stored(near(keys, first))
-    rest = keys.join(small(soon, BROADCAST_KEYS), "place", "left_anti")
-    return soon.union(near(rest, keys.withColumnsRenamed(named)))
+    # Most near lines are close to the earliest line of a triple. Two numbers are enough to compare with that one;
+    # bits that fall together cancel out alike for all lines, so an edit still changes two at most.
+    folded = [F.expr(f"aggregate(slice(signs, {at}, {_SIGNS // 2}), 0L, (x, y) -> x ^ y)").alias(f"s{i}")
+              for i, at in enumerate((1, _SIGNS // 2 + 1))]
+    brief = ["place", "n", "s0", "s1", "before"]
+    each = F.expr("inline(transform(keys, (key, i) -> struct(key, get(keys, i - 1) AS before)))")
+    # Sent to its keys once; the earliest line of a key and all its lines are then found in place.
+    keys = held.select("place", "n", *folded, "keys").select("place", "n", "s0", "s1", each).repartition("key")
+    first = (keys.groupBy("key").agg(F.min(F.struct(*brief)).alias("first"), F.max("place").alias("last"))
+             .where("first.place < last").select("key", "first.*"))
+    soon = stored(near(keys, first.withColumnsRenamed({c: f"{c}_" for c in first.columns}), ("s0", "s1")))
+    # The others meet every earlier line, where a triple has any but the earliest.
+    found = small(soon.withColumn("found", F.lit(True)), BROADCAST_KEYS)
+    marked = held.join(found, "place", "left").withColumn("open", F.col("found").isNull())
+    crowded = stored(marked.select("open", F.explode("keys").alias("key")).groupBy("key")
+                     .agg(F.count(F.lit(1)).alias("lines"), F.max("open").alias("open"))
+                     .where("lines > 2 and open").select("key"))
+    signs = [f"s{i}" for i in range(_SIGNS)]
+    full = (marked.select("place", "n", "open", "signs", each)
+            .join(small(crowded, BROADCAST_KEYS), "key", "left_semi")
+            .select("key", "before", "place", "n", "open", *(F.col("signs")[i].alias(s) for i, s in enumerate(signs))))
+    partners = full.drop("open").withColumnsRenamed({c: f"{c}_" for c in ("key", "before", "place", "n", *signs)})
+    return soon.union(near(full.where("open").drop("open"), partners, signs))

@@ -150,7 +150,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = near_lines(lines, known).union(edited).distinct().withColumn("near", F.lit(True))
     repeats = (known.join(near, ["h", "g"], "left").where("near or place < last")
                .select("h", "g", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (lines.select("id", "th", "at", "h", "g", "place").join(small(stored(repeats)), ["h", "g"]).where("near or first < place")
+    return (lines.select("id", "th", "at", "h", "g", "place").join(small(stored(repeats), BROADCAST_KEYS), ["h", "g"]).where("near or first < place")
             .groupBy("id", "th").agg(F.collect_set("at").alias("gone")))
 
 
