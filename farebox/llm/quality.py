@@ -3,9 +3,9 @@
 The model is Bradley-Terry: a document's strength is a weighted sum of surface
 features, and the chance that a good document beats a bad one is the logistic
 function of the difference of their strengths. The weights minimise the
-logistic loss over pairs of one good and one bad document. Strengths have no
+logistic loss over all pairs of one good and one bad document. Strengths have no
 zero point of their own, so the acceptance threshold is a quantile of the
-strengths of the labelled documents: as many of them fall below it as are
+strengths of all labelled documents: as many of them fall below it as are
 labelled bad.
 """
 
@@ -13,22 +13,24 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
 from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.tables import fold, table, texts
+from farebox.llm.tables import BROADCAST_KEYS, fold, table, texts
 from farebox.session import ship_package
 
 #: A score of at least this accepts a document.
 ACCEPT = 0.7
-#: Labelled documents that the model is fitted on, at most; taken by the hash of their id.
-FIT_ROWS = 20_000
-#: Preference pairs drawn from them.
-FIT_PAIRS = 200_000
+#: Documents whose strengths lie in the same eighth are compared with others together.
+STEPS = 8
+#: Strengths beyond this share the outermost step.
+REACH = 20
 
 _UPPER = np.zeros(256, bool)
 _UPPER[ord("A"):ord("Z") + 1] = True
@@ -84,51 +86,101 @@ class QualityModel:
         return 1.0 / (1.0 + np.exp(-np.clip(strength + np.log(ACCEPT / (1 - ACCEPT)), -50, 50)))
 
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = FIT_PAIRS, penalty: float = 1e-3,
-              seed: int = 7) -> QualityModel:
-    """Bradley-Terry weights by Newton steps on the logistic loss of feature differences.
+def by_strength(z: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Documents of almost equal strength added up, the bad before the good.
 
-    Without both kinds of labels there is nothing to prefer: all documents then
-    score alike, 1 unless every label is bad.
+    A row holds their number, the sums of their features and of the products of two features.
     """
-    width = x.shape[1]
-    if good.all() or not good.any():
-        accepted = len(good) == 0 or good.any()
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -50.0 if accepted else 50.0)
-    mean, scale = x.mean(axis=0), x.std(axis=0)
-    scale = np.where(scale > 1e-9, scale, 1.0)
-    z, rng = (x - mean) / scale, np.random.default_rng(seed)
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    difference = z[rng.choice(better, pairs)] - z[rng.choice(worse, pairs)]
+    steps = 2 * REACH * STEPS + 1
+    step = np.floor(np.clip(z @ weights, -REACH, REACH) * STEPS).astype(int) + REACH * STEPS
+    products = (z[:, :, None] * z[:, None, :]).reshape(len(z), -1)
+    out = np.zeros((2 * steps, 1 + z.shape[1] + products.shape[1]))
+    np.add.at(out, good * steps + step, np.hstack([np.ones((len(z), 1)), z, products]))
+    return out
+
+
+def newton_step(sums: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The Newton step of the logistic loss over every pair of a good and a bad document.
+
+    ``sums`` comes from :func:`by_strength`. All pairs of two of its groups count with
+    the difference of the groups' mean strengths.
+    """
+    width = len(weights)
+    (m, y, yy), (n, x, xx) = ((held[:, 0], held[:, 1:width + 1], held[:, width + 1:].reshape(-1, width, width))
+                              for side in np.split(sums, 2) for held in [side[side[:, 0] > 0]])
+    pairs = n.sum() * m.sum()
+    p = 1.0 / (1.0 + np.exp(-np.clip((x @ weights / n)[:, None] - (y @ weights / m)[None, :], -50, 50)))
+    spread = p * (1 - p)
+    # How features go with strength inside a group, which the means leave out.
+    within = ((spread @ m) @ (xx @ weights - x * (x @ weights / n)[:, None])
+              + (n @ spread) @ (yy @ weights - y * (y @ weights / m)[:, None]))
+    gradient = ((p - 1) @ m @ x - n @ (p - 1) @ y + within) / pairs + penalty * weights
+    mixed = x.T @ spread @ y
+    curvature = np.tensordot(spread @ m, xx, 1) + np.tensordot(n @ spread, yy, 1) - mixed - mixed.T
+    return np.linalg.solve(curvature / pairs + penalty * np.eye(width), gradient)
+
+
+def fit_blocks(blocks: RDD, penalty: float = 1e-3) -> QualityModel:
+    """Bradley-Terry weights from blocks of features and of flags that mark good documents.
+
+    Every Newton step adds up all documents in tasks. Without both kinds of labels
+    there is nothing to prefer: all documents then score alike, 1 unless every label is bad.
+    """
+    def total(measure):
+        return blocks.treeAggregate(0.0, lambda held, block: held + measure(*block), lambda a, b: a + b)
+
+    width = len(features(""))
+    sums = total(lambda x, good: np.array([len(x), good.sum(), *x.sum(axis=0)])) + np.zeros(width + 2)
+    rows, good = sums[:2]
+    if good in (0, rows):
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -50.0 if good or not rows else 50.0)
+    # Rounded, as the last digits depend on the order in which tasks are added up.
+    mean = np.round(sums[2:] / rows, 9)
+    scale = np.round(np.sqrt(total(lambda x, _: ((x - mean) ** 2).sum(axis=0)) / rows), 9)
+    scale = np.where(scale > 1e-8, scale, 1.0)
     weights = np.zeros(width)
     for _ in range(25):
-        p = 1.0 / (1.0 + np.exp(-np.clip(difference @ weights, -50, 50)))
-        gradient = difference.T @ (p - 1.0) / pairs + penalty * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / pairs + penalty * np.eye(width)
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        step = newton_step(total(lambda x, good: by_strength((x - mean) / scale, good, weights)), weights, penalty)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
             break
-    return QualityModel(mean, scale, weights, float(np.quantile(z @ weights, (~good).mean())))
-
-
-def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents of the training folds (3 of 4)."""
+    weights = np.round(weights, 6)
+    # The strength that as many documents fall below as are bad, by counts over ever narrower ranges.
+    low, high = -1e6, 1e6
+    for _ in range(5):
+        edges = np.linspace(low, high, 1001)
+        below = total(lambda x, _: np.searchsorted(np.sort((x - mean) / scale @ weights), edges))
+        at = min(np.searchsorted(below, rows - good, side="right"), 1000)
+        low, high = edges[at - 1], edges[at]
+    return QualityModel(mean, scale, weights, float(low))
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every labelled document of the training folds (3 of 4)."""
     ship_package(docs.sparkSession)
     known = (labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
              .where("quality is not null and doc_id is not null").where(fold(4) != 2)
-             .groupBy("doc_id").agg(F.min("quality").alias("quality"))
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+             .groupBy("doc_id").agg((F.min("quality") > 0).alias("good")))
 
     def measured(batches):
         for batch in batches:
-            yield pd.DataFrame({"x": [features(t) for t in batch.text], "quality": batch.quality})
-
-    sample = (texts(docs).join(F.broadcast(known), "doc_id").select("text", "quality")
-              .mapInPandas(measured, "x array<double>, quality int").toPandas())
-    x = np.array(sample.x.tolist(), dtype=float).reshape(len(sample), len(features("")))
-    order = np.lexsort(np.column_stack([x, sample.quality]).T)  # the draw of pairs must not depend on row order
-    return fit_pairs(x[order], sample.quality.to_numpy()[order] > 0)
+            yield pd.DataFrame({"doc_id": batch.doc_id, "x": [features(t) for t in batch.text]})
+
+    def blocks(rows):
+        while block := list(islice(rows, 10_000)):
+            yield np.array([r.x for r in block]), np.array([r.good for r in block])
+
+    # Texts never move: few labels are sent to them, many meet their features.
+    chosen = texts(docs).where("doc_id is not null").where(fold(4) != 2)
+    ids = known.select("doc_id")
+    if ids.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        chosen = chosen.join(F.broadcast(ids), "doc_id", "left_semi")
+    held = (chosen.mapInPandas(measured, "doc_id bigint, x array<double>").join(known, "doc_id")
+            .rdd.mapPartitions(blocks).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return fit_blocks(held)
+    finally:
+        held.unpersist()
 
 
 def scorer(model: QualityModel):

@@ -160,6 +160,19 @@ def test_quality_on_documents_never_learned_from(spark):
     assert quality.score_documents(documents(spark, []), same).collect() == []
 
 
+def test_quality_learns_from_every_pair_of_labelled_documents(spark):
+    rows = [(i, prose(i, 20 + i % 50) + " !! 7" * (i % 7) + " Again again" * (i % 3)) for i in range(400)]
+    good = {i: (i * 7919) % 10 > i % 7 for i, _ in rows}
+    model = quality.fit(documents(spark, rows), spark.createDataFrame([(i, int(g)) for i, g in good.items()], "doc_id bigint, quality int"))
+    learned = [(quality.features(t), good[i]) for i, t in rows if zlib.crc32(str(i).encode()) % 4 != 2]
+    x, liked = np.array([f for f, _ in learned]), np.array([g for _, g in learned])
+    z = (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 1e-8, x.std(axis=0), 1)
+    difference = (z[liked][:, None] - z[~liked][None]).reshape(-1, z.shape[1])
+    chance = 1 / (1 + np.exp(difference @ model.weights))
+    assert np.abs(1e-3 * model.weights - (difference * chance[:, None]).mean(axis=0)).max() < 2e-4  # the loss has no slope left
+    assert (z @ model.weights < model.threshold - 1e-5).sum() == (~liked).sum()
+
+
 def test_poisson_inverse():
     u = (np.arange(200_000) + 0.5) / 200_000
     for rate in (0.05, 1.0, 7.5, 2000.0):
