@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from compare import assert_matches_sql, assert_same_rows, rows_of
+from farebox.operators.resent import with_partner_slots
 from farebox.operators.settlement import settle
 from farebox.plans import demand, demand_sql, layers_sql
 from farebox.sources import lake
@@ -53,6 +54,12 @@ def test_refunds_against_one_at_a_time(spark, odd, duck_odd):
     assert_same_rows(got, [(*t, p // 100, p % 100, c, r, c + r) for t, p, c, r in expected])
 
 
+def test_versions_meet_in_few_slots(spark):
+    versions = spark.range(10_000).selectExpr(
+        "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, id * 7) pickup", "timestamp_ntz'2020-01-02' + make_dt_interval(0, 0, 0, id * 11) dropoff")
+    assert with_partner_slots(versions, 10).count() < 2 * 10_000
+
+
 def test_equal_refunds_and_charges():
     assert sorted(settle([(1, 10.0, 3), (2, 10.0, 1), (2, -10.0, 2), (1, -12.0, 1), (3, -4.0, 5)])) == [
         (1, 0.0, -12.0, 1), (1, 10.0, -10.0, 1), (1, 10.0, -4.0, 2), (2, 10.0, -10.0, 1), (3, 0.0, -4.0, 3)]
