@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.times import micros
+from farebox.session import run_folder
 
 #: Bits of a coordinate on the curve.
 BITS = 4
@@ -30,7 +31,13 @@ def write_clustered(df: DataFrame, path: str, files: int = 64, zone: str = "PULo
     season takes its share of the files. Cells of the grid of bands are numbered along a
     space-filling curve and each file gets a stretch of it. Within a busy cell
     rows go by time. An earlier table at ``path`` is replaced.
+
+    The rows are read several times, so they are first stored as they come: whatever
+    leads to them is computed once.
     """
+    folder = run_folder(df.sparkSession, "unclustered")
+    df.write.parquet(folder)
+    df = df.sparkSession.read.schema(df.schema).parquet(folder)
     at = micros(time)
     placed = df.withColumns({"_cell": along_curve(bands(df, F.col(zone)), bands(df, at)), "_at": at})
     (placed.repartitionByRange(files, "_cell", "_at", zone).drop("_cell", "_at").sortWithinPartitions(zone, time)

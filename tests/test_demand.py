@@ -13,6 +13,7 @@ from farebox.operators.resent import with_partner_slots
 from farebox.operators.settlement import settle
 from farebox.plans import demand, demand_sql, layers_sql
 from farebox.sources import lake
+from farebox.sources.clustered import write_clustered
 
 CASES = [
     (demand.trips_under_way, demand_sql.TRIPS_UNDER_WAY_SQL),
@@ -103,3 +104,16 @@ def test_clustered_trips(spark, sf01, scratch):
     by_zone = np.mean([sum(f.min_zone <= z <= f.max_zone for f in files) for z in zones])
     by_day = np.mean([sum(f.min_pickup.date() <= d <= f.max_pickup.date() for f in files) for d in days])
     assert max(by_zone, by_day) <= len(files) / 3
+
+
+def test_clustering_computes_its_rows_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    trips = spark.range(1000).selectExpr("id % 50 PULocationID", "timestamp_ntz'2020-01-01' + make_dt_interval(0, id) pickup_datetime")
+    write_clustered(trips.mapInPandas(counted, trips.schema), f"{scratch}/clustered", 8)
+    assert computed.value == spark.read.parquet(f"{scratch}/clustered").count() == 1000
