@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.chunks import bucket_edges, chunk_count, chunk_of, joined_texts, mix, pack_sorted, unpack_sorted
@@ -149,10 +149,18 @@ def signatures(words: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def halves(place: pa.ChunkedArray) -> np.ndarray:
+    """Places as two columns of 64 bits that sort alike, since Spark compares whole numbers much faster than decimals."""
+    parts = [np.frombuffer(x.buffers()[1], np.int64).reshape(-1, 2)[x.offset:x.offset + len(x)] for x in place.chunks if len(x)]
+    both = np.concatenate([np.zeros((0, 2), np.int64), *parts])
+    return np.stack([both[:, 1], both[:, 0] ^ np.int64(-2 ** 63)])
+
+
 def choose_triples(spare: int):
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
     def run(lines: pa.Table, rated: pa.Table) -> pa.Table:
-        out = {"place": pa.array([], pa.decimal128(38, 0)), "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
+        out = {"place": pa.array([], pa.decimal128(38, 0)), "high": pa.array([], pa.int64()), "low": pa.array([], pa.int64()),
+               "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
                "signs": pa.array([], pa.list_(pa.int64())), "keys": pa.array([], pa.list_(pa.int64()))}
         if lines.num_rows and rated.num_rows:
             size, keys, line, words = triples(lines)
@@ -173,7 +181,8 @@ def choose_triples(spare: int):
             chosen = [np.unique(keys[b:b + t + 1]).view(np.int64) for b, t in zip(begin, (touched - single)[held])]
             signs = signatures(words[np.repeat(hopeful, size)], size[held])
             kept = lines.take(pa.array(held))
-            out = {"place": kept["place"], "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
+            high, low = halves(kept["place"])
+            out = {"place": kept["place"], "high": pa.array(high), "low": pa.array(low), "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
                    "n": pa.array(size[held], pa.int32()), "signs": pa.array(list(signs), pa.list_(pa.int64())),
                    "keys": pa.array(chosen, pa.list_(pa.int64()))}
         return pa.table(out)
@@ -194,45 +203,62 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, times binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples(spare), "place decimal(38,0), line string, n int, signs array<bigint>, keys array<bigint>"))
-    text = held.select("place", "line")
+        choose_triples(spare), "place decimal(38,0), high bigint, low bigint, line string, n int, signs array<bigint>, keys array<bigint>"))
+    place = ["high", "low"]
+    text = held.select(*place, "line")
 
     @F.pandas_udf("boolean")
     def verified(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([within_edits(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    def near(lines, partners, signs):
-        """Places of ``lines`` that are within their bound of one of ``partners``, whose columns end in ``_``."""
-        bound = F.floor(F.least("n", "n_") / 5)
-        bits = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_"))) for s in signs)
+    def alike(signs, other):
+        """Whether a line and another, whose columns ``other`` names, may be within their bound of each other."""
+        bits = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(other(s)))) for s in signs)
         # A replaced word changes two bits, a missing one changes one bit and the length.
-        alike = (F.col("place_") < F.col("place")) & (bits + F.abs(F.col("n") - F.col("n_")) <= 2 * bound)
-        # Two lines that also share the triple before this one have met there.
-        new = F.coalesce(F.col("before") != F.col("before_"), F.lit(True))
-        pairs = lines.join(partners, (F.col("key") == F.col("key_")) & alike & new).select("place", "place_").distinct()
-        other = text.withColumnsRenamed({"place": "place_", "line": "other"})
-        return pairs.join(text, "place").join(other, "place_").where(verified("line", "other")).select("place").distinct()
+        earlier = (F.col(other("high")) < F.col("high")) | (
+            (F.col(other("high")) == F.col("high")) & (F.col(other("low")) < F.col("low")))
+        return (earlier & (bits + F.abs(F.col("n") - F.col(other("n"))) <= 2 * F.floor(F.least("n", other("n")) / 5)))
+
+    def near(pairs):
+        """The lines of ``pairs`` that are within their bound of the one at ``high_`` and ``low_``."""
+        other = text.withColumnsRenamed({"high": "high_", "low": "low_", "line": "other"})
+        return (pairs.distinct().join(text, place).join(other, ["high_", "low_"]).where(verified("line", "other"))
+                .select(place).distinct())
 
     # Most near lines are close to the earliest line of a triple. Two numbers are enough to compare with that one;
     # bits that fall together cancel out alike for all lines, so an edit still changes two at most.
     folded = [F.expr(f"aggregate(slice(signs, {at}, {_SIGNS // 2}), 0L, (x, y) -> x ^ y)").alias(f"s{i}")
               for i, at in enumerate((1, _SIGNS // 2 + 1))]
-    brief = ["place", "n", "s0", "s1", "before"]
-    each = F.expr("inline(transform(keys, (key, i) -> struct(key, get(keys, i - 1) AS before)))")
-    # Sent to its keys once; the earliest line of a key and all its lines are then found in place.
-    keys = held.select("place", "n", *folded, "keys").select("place", "n", "s0", "s1", each).repartition("key")
-    first = (keys.groupBy("key").agg(F.min(F.struct(*brief)).alias("first"), F.max("place").alias("last"))
-             .where("first.place < last").select("key", "first.*"))
-    soon = stored(near(keys, first.withColumnsRenamed({c: f"{c}_" for c in first.columns}), ("s0", "s1")))
+    brief = [*place, "n", "s0", "s1"]
+    by_key = Window.partitionBy("key").orderBy(*place)
+    keys = held.select(*place, "n", *folded, "keys").select(*brief, F.explode("keys").alias("key"))
+    met = keys.select(*brief, F.lag(F.struct(*brief)).over(by_key).alias("last"), F.first(F.struct(*brief)).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("first"))
+    tried = stored(met.select(*place, *(F.when(alike(("s0", "s1"), f"{c}.{{}}".format), F.struct(f"{c}.high", f"{c}.low")).alias(c)
+                                        for c in ("first", "last")))
+                   .where("first is not null or last is not null").distinct())
+
+    def partner(pairs, c):
+        return pairs.where(F.col(c).isNotNull()).select(*place, F.col(f"{c}.high").alias("high_"), F.col(f"{c}.low").alias("low_"))
+
+    soon = stored(near(partner(tried, "first")))
+    # Copies of copies drift away from the earliest line, but mostly stay close to the one before them.
+    later = tried.where("not last <=> first").join(small(soon, BROADCAST_KEYS), place, "left_anti")
+    soon = stored(soon.union(near(partner(later, "last"))))
     # The others meet every earlier line, where a triple has any but the earliest.
     found = small(soon.withColumn("found", F.lit(True)), BROADCAST_KEYS)
-    marked = held.join(found, "place", "left").withColumn("open", F.col("found").isNull())
+    marked = held.join(found, place, "left").withColumn("open", F.col("found").isNull())
     crowded = stored(marked.select("open", F.explode("keys").alias("key")).groupBy("key")
                      .agg(F.count(F.lit(1)).alias("lines"), F.max("open").alias("open"))
                      .where("lines > 2 and open").select("key"))
     signs = [f"s{i}" for i in range(_SIGNS)]
-    full = (marked.select("place", "n", "open", "signs", each)
+    each = F.expr("inline(transform(keys, (key, i) -> struct(key, get(keys, i - 1) AS before)))")
+    full = (marked.select(*place, "n", "open", "signs", each)
             .join(small(crowded, BROADCAST_KEYS), "key", "left_semi")
-            .select("key", "before", "place", "n", "open", *(F.col("signs")[i].alias(s) for i, s in enumerate(signs))))
-    partners = full.drop("open").withColumnsRenamed({c: f"{c}_" for c in ("key", "before", "place", "n", *signs)})
-    return soon.union(near(full.where("open").drop("open"), partners, signs))
+            .select("key", "before", *place, "n", "open", *(F.col("signs")[i].alias(s) for i, s in enumerate(signs))))
+    partners = full.drop("open").withColumnsRenamed({c: f"{c}_" for c in ("key", "before", *place, "n", *signs)})
+    # Two lines that also share the triple before this one have met there.
+    new = F.coalesce(F.col("before") != F.col("before_"), F.lit(True))
+    pairs = full.where("open").join(partners, (F.col("key") == F.col("key_")) & alike(signs, "{}_".format) & new)
+    every = soon.union(near(pairs.select(*place, "high_", "low_")))
+    return held.join(every, place, "left_semi").select("place")

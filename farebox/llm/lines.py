@@ -131,7 +131,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """``id``, ``th`` and ``gone``, the positions of the lines to remove, for each document that has any."""
     ship_package(docs.sparkSession)
     lines = line_table(docs)
-    n = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1
+    # Words are counted up to one more than LONG_WORDS, which spares reading long lines to their end.
+    start = F.substring_index("line", " ", LONG_WORDS + 1)
+    n = F.octet_length(start) - F.octet_length(F.replace(start, F.lit(" "))) + 1
     sized = lines.withColumn("n", n)
 
     def half(words, side):

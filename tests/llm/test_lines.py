@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from decimal import Decimal
+
+import pyarrow as pa
 from corpus import ODD, documents, prose
-from farebox.llm.edited_lines import within_edits
+from farebox.llm.edited_lines import halves, within_edits
 from farebox.llm.lines import MIN_WORDS, distinct_lines, one_edit, without_repeats
 
 
@@ -73,6 +76,25 @@ def test_long_lines_with_several_edits(spark):
     assert got == brute(rows)
 
 
+def test_copies_that_drift_from_the_first(spark):
+    rng, words, rows = random.Random(7), prose(1, 40).replace("\n", " ").split(" "), []
+    for doc_id in range(60):
+        words = list(words)
+        for _ in range(rng.choice([1, 3, 9])):
+            words[rng.randrange(len(words))] = f"new{rng.randrange(400)}"
+        rows.append((doc_id, " ".join(words) + f"\nonly {doc_id}"))
+    got = {r.doc_id: r.text for r in without_repeats(documents(spark, rows)).collect()}
+    assert got == brute(rows)
+
+
+def test_halves_of_a_place_sort_like_the_place():
+    places = [-2 ** 100, -2 ** 64 - 1, -1, 0, 5, 2 ** 63 - 1, 2 ** 63, 2 ** 64 - 1, 2 ** 64, 2 ** 126 - 1]
+    column = pa.chunked_array([pa.array([Decimal(0), *map(Decimal, places[:4])], pa.decimal128(38, 0))[1:],
+                               pa.array(list(map(Decimal, places[4:])), pa.decimal128(38, 0))])
+    pairs = list(zip(*halves(column).tolist()))
+    assert pairs == sorted(set(pairs)) and len(pairs) == len(places)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     got = without_repeats(docs).collect()
