@@ -13,7 +13,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.chunks import bucket_edges, chunk_count, chunk_of, joined_texts, mix, pack_sorted, unpack_sorted
@@ -82,10 +83,11 @@ def triples(table: pa.Table):
     ends = np.flatnonzero(data == 32)
     size = np.diff(np.searchsorted(ends, starts))
     words = word_hashes(data, ends)
-    line = np.repeat(np.arange(len(size)), size)
-    first = np.flatnonzero(line[2:] == line[:-2])
-    keys = mix(words[first] + mix(words[first + 1] + mix(words[first + 2])))
-    return size, keys, line[first], words
+    line = np.repeat(np.arange(len(size), dtype=np.int32), size)
+    # Triples are hashed all along the text; those that run into the next line are left out.
+    whole = line[2:] == line[:-2]
+    keys = mix(words[:-2] + mix(words[1:-1] + mix(words[2:])))[whole]
+    return size, keys, line[:-2][whole], words
 
 
 def spare_bits(chunks: int) -> int:
@@ -101,6 +103,23 @@ def shortened(keys: np.ndarray, spare: int) -> np.ndarray:
     return keys >> np.uint64(spare) << np.uint64(spare)
 
 
+def by_start(keys: np.ndarray, spare: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``keys`` by all but their ``spare`` low bits, and the keys in it without those bits."""
+    low = np.uint64((1 << spare) - 1)
+    if len(keys) > int(low):
+        brief = shortened(keys, spare)
+        order = np.argsort(brief)
+        return order, brief[order]
+    # Positions fit in the low bits: plain numbers are sorted several times faster than an order is found.
+    both = np.sort(shortened(keys, spare) | np.arange(len(keys), dtype=np.uint64))
+    return (both & low).astype(np.int64), both & ~low
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """A column of lists that hold ``values`` one after the other."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(values.view(np.int64)))
+
+
 def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each distinct value of sorted keys starts, and how often it occurs."""
     start = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
@@ -156,35 +175,47 @@ def halves(place: pa.ChunkedArray) -> np.ndarray:
     return np.stack([both[:, 1], both[:, 0] ^ np.int64(-2 ** 63)])
 
 
+def whole_place(high: str, low: str) -> Column:
+    """The place that :func:`halves` made two columns of."""
+    upper = F.col(high).cast("decimal(19,0)") * F.lit(str(2 ** 64)).cast("decimal(20,0)")
+    return (upper.cast("decimal(38,0)") + (F.col(low).cast("decimal(19,0)") + F.lit(str(2 ** 63)).cast("decimal(19,0)"))
+            ).cast("decimal(38,0)")
+
+
 def choose_triples(spare: int):
     """Task: a chunk's lines that may have a partner, with the first of their triples that others hold too."""
     def run(lines: pa.Table, rated: pa.Table) -> pa.Table:
-        out = {"place": pa.array([], pa.decimal128(38, 0)), "high": pa.array([], pa.int64()), "low": pa.array([], pa.int64()),
+        out = {"high": pa.array([], pa.int64()), "low": pa.array([], pa.int64()),
                "line": pa.array([], pa.string()), "n": pa.array([], pa.int32()),
                "signs": pa.array([], pa.list_(pa.int64())), "keys": pa.array([], pa.list_(pa.int64()))}
         if lines.num_rows and rated.num_rows:
             size, keys, line, words = triples(lines)
-            brief = shortened(keys, spare)
-            order = np.argsort(brief)
-            common = np.repeat(np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8),
-                               runs(brief[order])[1])
-            keys, line = keys[order], line[order]
+            order, brief = by_start(keys, spare)
+            common = np.repeat(np.frombuffer(b"".join(rated.sort_by("bucket")["common"].to_pylist()), np.uint8), runs(brief)[1])
+            line = line[order]
             touched = 3 * (size // 5)
             single = np.bincount(line[common == 0], minlength=len(size))
             hopeful = single <= touched
             held = np.flatnonzero(hopeful)
             # Only the few lines that may have a partner have their triples put in order.
             left = (common > 0) & hopeful[line]
-            keys, common, line = keys[left], common[left], line[left]
+            keys, common, line = keys[order[left]], common[left], line[left]
             order = np.lexsort((keys, common, line))
-            keys, begin = keys[order], np.searchsorted(line[order], held)
-            chosen = [np.unique(keys[b:b + t + 1]).view(np.int64) for b, t in zip(begin, (touched - single)[held])]
+            keys, line = keys[order], line[order]
+            rank = np.arange(len(line)) - np.searchsorted(line, np.arange(len(size)))[line]
+            chosen = rank <= (touched - single)[line]
+            keys, line = keys[chosen], line[chosen]
+            order = np.lexsort((keys, line))
+            keys, line = keys[order], line[order]
+            new = np.r_[True, (keys[1:] != keys[:-1]) | (line[1:] != line[:-1])][:len(keys)]
+            keys, line = keys[new], line[new]
             signs = signatures(words[np.repeat(hopeful, size)], size[held])
             kept = lines.take(pa.array(held))
             high, low = halves(kept["place"])
-            out = {"place": kept["place"], "high": pa.array(high), "low": pa.array(low), "line": pa.array([x[:-1] for x in kept["text"].to_pylist()], pa.string()),
-                   "n": pa.array(size[held], pa.int32()), "signs": pa.array(list(signs), pa.list_(pa.int64())),
-                   "keys": pa.array(chosen, pa.list_(pa.int64()))}
+            out = {"high": pa.array(high), "low": pa.array(low),
+                   "line": pc.binary_slice(kept["text"].cast(pa.binary()), 0, -1).cast(pa.string()),
+                   "n": pa.array(size[held], pa.int32()), "signs": lists(signs.ravel(), np.full(len(held), _SIGNS)),
+                   "keys": lists(keys, np.bincount(line, minlength=len(size))[held])}
         return pa.table(out)
 
     return run
@@ -203,7 +234,7 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, times binary")
     rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
-        choose_triples(spare), "place decimal(38,0), high bigint, low bigint, line string, n int, signs array<bigint>, keys array<bigint>"))
+        choose_triples(spare), "high bigint, low bigint, line string, n int, signs array<bigint>, keys array<bigint>"))
     place = ["high", "low"]
     text = held.select(*place, "line")
 
@@ -221,9 +252,12 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
     def near(pairs):
         """The lines of ``pairs`` that are within their bound of the one at ``high_`` and ``low_``."""
-        other = text.withColumnsRenamed({"high": "high_", "low": "low_", "line": "other"})
-        return (pairs.distinct().join(text, place).join(other, ["high_", "low_"]).where(verified("line", "other"))
-                .select(place).distinct())
+        # Both joins read the texts alike, by the names they are stored under, so that they are shuffled once.
+        a, b = text.alias("a"), text.alias("b")
+        return (pairs.distinct().alias("p")
+                .join(a, (F.col("p.high") == F.col("a.high")) & (F.col("p.low") == F.col("a.low")))
+                .join(b, (F.col("p.high_") == F.col("b.high")) & (F.col("p.low_") == F.col("b.low")))
+                .where(verified("a.line", "b.line")).select("p.high", "p.low").distinct())
 
     # Most near lines are close to the earliest line of a triple. Two numbers are enough to compare with that one;
     # bits that fall together cancel out alike for all lines, so an edit still changes two at most.
@@ -261,4 +295,4 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     new = F.coalesce(F.col("before") != F.col("before_"), F.lit(True))
     pairs = full.where("open").join(partners, (F.col("key") == F.col("key_")) & alike(signs, "{}_".format) & new)
     every = soon.union(near(pairs.select(*place, "high_", "low_")))
-    return held.join(every, place, "left_semi").select("place")
+    return every.distinct().select(whole_place("high", "low").alias("place"))

@@ -6,9 +6,10 @@ import random
 
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 from corpus import ODD, documents, prose
-from farebox.llm.edited_lines import halves, within_edits
+from farebox.llm.edited_lines import by_start, halves, whole_place, within_edits
 from farebox.llm.lines import MIN_WORDS, distinct_lines, one_edit, without_repeats
 
 
@@ -95,6 +96,23 @@ def test_halves_of_a_place_sort_like_the_place():
     assert pairs == sorted(set(pairs)) and len(pairs) == len(places)
 
 
+def test_halves_of_a_place_make_the_place_again(spark):
+    places = [-2 ** 100, -2 ** 64 - 1, -1, 0, 5, 2 ** 63 - 1, 2 ** 63, 2 ** 64 - 1, 2 ** 64, 2 ** 126 - 1]
+    high, low = halves(pa.chunked_array([pa.array(list(map(Decimal, places)), pa.decimal128(38, 0))]))
+    rows = spark.createDataFrame(list(zip(high.tolist(), low.tolist())), "high bigint, low bigint")
+    assert sorted(int(r.place) for r in rows.select(whole_place("high", "low").alias("place")).collect()) == places
+
+
+def test_keys_are_sorted_by_their_high_bits():
+    keys = np.random.default_rng(1).integers(0, 2 ** 64, 5000, np.uint64)
+    keys[::3] = keys[0]
+    for spare in (0, 8, 32):
+        order, brief = by_start(keys, spare)
+        assert sorted(order.tolist()) == list(range(len(keys)))
+        assert brief.tolist() == sorted(k >> spare << spare for k in keys.tolist())
+        assert (keys[order] >> np.uint64(spare) == brief >> np.uint64(spare)).all()
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     got = without_repeats(docs).collect()
