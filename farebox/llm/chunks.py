@@ -44,7 +44,9 @@ def bucket_edges(keys: np.ndarray, count: int) -> np.ndarray:
 
 def pack(values: np.ndarray) -> bytes:
     """Integers as byte planes: the high bytes of small numbers lie together and compress to nothing."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    # A copy that lies in order is written out several times faster.
+    return np.ascontiguousarray(planes).tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:

@@ -10,10 +10,14 @@ ones first: then two near lines always share one of their first
 
 from __future__ import annotations
 
+from itertools import accumulate
+from operator import ne, sub
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +28,15 @@ from farebox.llm.tables import BROADCAST_KEYS, small, stored
 LONG_WORDS = 10
 #: Text of a chunk in bytes: a chunk's triples take many times its text.
 _CHUNK_BYTES = 4 << 20
-#: Bytes of text whose words are hashed at once.
-_BLOCK = 1 << 17
+#: Bytes of the longest word that is hashed together with others, eight bytes at a time.
+_WORD_BYTES = 32
 #: Numbers of 64 bits that tell two lines of up to some hundred words apart.
 _SIGNS = 8
-_BASE = 0x9E3779B97F4A7C15
+#: Words that are hashed at once.
+_BLOCK = 1 << 14
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Keeps the first 0 to 8 bytes of eight.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def edit_bound(a: int, b: int) -> int:
@@ -36,12 +44,22 @@ def edit_bound(a: int, b: int) -> int:
     return min(a, b) // 5
 
 
+def plain_edits(x: list[str], y: list[str]) -> int:
+    """Edits that make ``y`` of ``x``, which is not longer, if all missing words are put in at the best one place."""
+    more = len(y) - len(x)
+    late = list(map(ne, x, y[more:]))
+    return more + sum(late) + min(map(sub, accumulate(map(ne, x, y), initial=0), accumulate(late, initial=0)))
+
+
 def within_edits(a: str, b: str) -> bool:
     """Whether the word edit distance of two lines is within their bound; a bit of a number stands for a word of ``a``."""
     x, y = a.split(" "), b.split(" ")
     bound = edit_bound(len(x), len(y))
     if abs(len(x) - len(y)) > bound:
         return False
+    # Most near lines have words replaced or a few missing together, which is told much faster.
+    if plain_edits(*sorted((x, y), key=len)) <= bound:
+        return True
     places: dict[str, int] = {}
     for i, word in enumerate(x):
         places[word] = places.get(word, 0) | 1 << i
@@ -62,18 +80,21 @@ def within_edits(a: str, b: str) -> bool:
 
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of every word of ``data``; each ends before a position of ``ends``."""
-    out, begin, at = [], 0, 0
-    longest = min(len(data), max(_BLOCK, int(np.diff(ends, prepend=-1).max(initial=0)))) + 1
-    power = np.cumprod(np.full(longest, _BASE, np.uint64))
-    back = np.cumprod(np.full(longest, pow(_BASE, -1, 1 << 64), np.uint64))
-    while at < len(ends):
-        to = max(at + 1, int(np.searchsorted(ends, begin + _BLOCK)))
-        part, stop = data[begin:ends[to - 1] + 1].astype(np.uint64), ends[at:to] - begin
-        start = np.r_[0, stop[:-1] + 1]
-        upto = np.r_[np.uint64(0), np.cumsum((part * np.uint64(0x100000001B3) + np.uint64(99991)) * power[:len(part)])]
-        out.append(mix((upto[stop] - upto[start]) * back[start]))
-        begin, at = int(ends[to - 1]) + 1, to
-    return np.concatenate(out)
+    begin = np.r_[0, ends + 1][:len(ends)]
+    sizes = ends - begin
+    # Every position as a number of the eight bytes from there.
+    eight = np.ndarray(len(data) + 1, "<u8", np.r_[data, np.zeros(8, np.uint8)], strides=(1,))
+    out = np.empty(len(ends), np.uint64)
+    for first in range(0, len(ends), _BLOCK):
+        start, size = begin[first:first + _BLOCK], sizes[first:first + _BLOCK]
+        made = mix((eight[start] & _FIRST_BYTES[np.minimum(size, 8)]) + _BASE * size.astype(np.uint64))
+        for at in range(8, _WORD_BYTES, 8):
+            more = np.flatnonzero(size > at)
+            made[more] = mix(made[more] + mix(eight[start[more] + at] & _FIRST_BYTES[np.minimum(size[more] - at, 8)]))
+        for i in np.flatnonzero(size > _WORD_BYTES):
+            made[i] = xxhash.xxh64_intdigest(data[start[i]:start[i] + size[i]])
+        out[first:first + _BLOCK] = made
+    return out
 
 
 def triples(table: pa.Table):
@@ -143,15 +164,21 @@ def offer_triples(buckets: int, spare: int):
     return run
 
 
-def rate_triples(table: pa.Table) -> pa.Table:
+def rate_triples(spare: int):
     """Task: for every chunk's triples of a bucket, how common they are: 0 for a single one, then by powers of two."""
-    rows = table.to_pydict()
-    parts = [unpack_sorted(x) for x in rows["keys"]]
-    _, places = np.unique(np.concatenate(parts), return_inverse=True)
-    times = np.bincount(places, np.frombuffer(b"".join(rows["times"]), np.uint8))
-    common, at = np.ceil(np.log2(times)).astype(np.uint8)[places], np.cumsum([0, *map(len, parts)])
-    return pa.table({"chunk": pa.array(rows["chunk"], pa.int32()), "bucket": pa.array(rows["bucket"], pa.int32()),
-                     "common": pa.array([common[s:e].tobytes() for s, e in zip(at, at[1:])], pa.binary())})
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pydict()
+        parts = [unpack_sorted(x) for x in rows["keys"]]
+        order, brief = by_start(np.concatenate(parts), spare)
+        start, held = runs(brief)
+        times = np.add.reduceat(np.frombuffer(b"".join(rows["times"]), np.uint8)[order], start, dtype=np.int64)
+        common = np.empty(len(order), np.uint8)
+        common[order] = np.repeat(np.ceil(np.log2(times)).astype(np.uint8), held)
+        at = np.cumsum([0, *map(len, parts)])
+        return pa.table({"chunk": pa.array(rows["chunk"], pa.int32()), "bucket": pa.array(rows["bucket"], pa.int32()),
+                         "common": pa.array([common[s:e].tobytes() for s, e in zip(at, at[1:])], pa.binary())})
+
+    return run
 
 
 def signatures(words: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -232,7 +259,7 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     spare = spare_bits(count)
     own = ended.select("place", "text", chunk_of(count, "place"))
     offered = own.groupBy("chunk").applyInArrow(offer_triples(count, spare), "bucket int, chunk int, keys binary, times binary")
-    rated = offered.groupBy("bucket").applyInArrow(rate_triples, "chunk int, bucket int, common binary")
+    rated = offered.groupBy("bucket").applyInArrow(rate_triples(spare), "chunk int, bucket int, common binary")
     held = stored(own.groupBy("chunk").cogroup(rated.groupBy("chunk")).applyInArrow(
         choose_triples(spare), "high bigint, low bigint, line string, n int, signs array<bigint>, keys array<bigint>"))
     place = ["high", "low"]
@@ -265,12 +292,15 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
               for i, at in enumerate((1, _SIGNS // 2 + 1))]
     brief = [*place, "n", "s0", "s1"]
     by_key = Window.partitionBy("key").orderBy(*place)
+    whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     keys = held.select(*place, "n", *folded, "keys").select(*brief, F.explode("keys").alias("key"))
-    met = keys.select(*brief, F.lag(F.struct(*brief)).over(by_key).alias("last"), F.first(F.struct(*brief)).over(
-        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("first"))
-    tried = stored(met.select(*place, *(F.when(alike(("s0", "s1"), f"{c}.{{}}".format), F.struct(f"{c}.high", f"{c}.low")).alias(c)
-                                        for c in ("first", "last")))
-                   .where("first is not null or last is not null").distinct())
+    met = keys.select(*brief, "key", F.lag(F.struct(*brief)).over(by_key).alias("last"),
+                      F.nth_value(F.struct(*brief), 1).over(whole_key).alias("first"), F.row_number().over(by_key).alias("at"))
+    # The third line of a triple tells that it has more than the two that are compared here.
+    tried = stored(met.select(*place, F.when(F.col("at") == 3, F.col("key")).alias("key"),
+                              *(F.when(alike(("s0", "s1"), f"{c}.{{}}".format), F.struct(f"{c}.high", f"{c}.low")).alias(c)
+                                for c in ("first", "last")))
+                   .where("first is not null or last is not null or key is not null").distinct())
 
     def partner(pairs, c):
         return pairs.where(F.col(c).isNotNull()).select(*place, F.col(f"{c}.high").alias("high_"), F.col(f"{c}.low").alias("low_"))
@@ -282,12 +312,11 @@ def edited_lines(lines: DataFrame, docs: DataFrame) -> DataFrame:
     # The others meet every earlier line, where a triple has any but the earliest.
     found = small(soon.withColumn("found", F.lit(True)), BROADCAST_KEYS)
     marked = held.join(found, place, "left").withColumn("open", F.col("found").isNull())
-    crowded = stored(marked.select("open", F.explode("keys").alias("key")).groupBy("key")
-                     .agg(F.count(F.lit(1)).alias("lines"), F.max("open").alias("open"))
-                     .where("lines > 2 and open").select("key"))
+    several = small(tried.where("key is not null").select("key"), BROADCAST_KEYS)
+    crowded = stored(marked.where("open").select(F.explode("keys").alias("key")).join(several, "key", "left_semi").distinct())
     signs = [f"s{i}" for i in range(_SIGNS)]
-    each = F.expr("inline(transform(keys, (key, i) -> struct(key, get(keys, i - 1) AS before)))")
-    full = (marked.select(*place, "n", "open", "signs", each)
+    full = (marked.select(*place, "n", "open", "signs", "keys", F.posexplode("keys").alias("at", "key"))
+            .select(*place, "n", "open", "signs", "key", F.expr("get(keys, at - 1)").alias("before"))
             .join(small(crowded, BROADCAST_KEYS), "key", "left_semi")
             .select("key", "before", *place, "n", "open", *(F.col("signs")[i].alias(s) for i, s in enumerate(signs))))
     partners = full.drop("open").withColumnsRenamed({c: f"{c}_" for c in ("key", "before", *place, "n", *signs)})

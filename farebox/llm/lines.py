@@ -21,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.edited_lines import LONG_WORDS, edited_lines
@@ -65,9 +65,9 @@ def document_key() -> list:
 def line_table(docs: DataFrame) -> DataFrame:
     """Every non-blank line with its document's ``id`` and text hash ``th``.
 
-    ``at`` is its position from 0, ``h`` and ``g`` are its hashes, and ``place``
-    orders the lines of the corpus by doc_id, text hash and position, so that no two
-    documents share a place; null ids come last. Half of the hash tells texts of
+    ``at`` is its position from 0, ``h`` and ``g`` are its hashes, and ``start`` is
+    the document's part of :func:`place_of`. That orders the lines of the corpus by
+    doc_id, text hash and position, so that no two documents share a place; null ids come last. Half of the hash tells texts of
     one doc_id apart, and all of it those without one, which may be many.
     """
     half = F.shiftrightunsigned("th", 32)
@@ -79,23 +79,30 @@ def line_table(docs: DataFrame) -> DataFrame:
     own = texts(docs).select(*document_key(), "text").withColumn("start", place.cast("decimal(38,0)"))
     return (own.select("id", "th", "start", F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.trim("line") != "")
-            .select("id", "th", "at", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"),
-                    (F.col("start") + F.col("at")).cast("decimal(38,0)").alias("place")))
+            .select("id", "th", "start", "at", "line", F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g")))
 
 
-def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
-    """``h`` and ``g`` of the lines that are one word edit from an earlier line.
+def place_of() -> Column:
+    """Where a row of :func:`line_table` stands in the corpus."""
+    return (F.col("start") + F.col("at")).cast("decimal(38,0)")
 
-    ``known`` has a row for each distinct line: its hashes, first ``place``
-    and half keys ``k0`` to ``k3``.
+
+def near_lines(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """First ``place`` of the lines that are one word edit from an earlier line.
+
+    ``known`` has a row for each distinct line of ``docs``: its first ``place``, the
+    ``id`` of the document there and half keys ``k0`` to ``k3``.
     """
-    halves = known.where("k0 is not null").select("h", F.explode(F.array("k0", "k1", "k2", "k3")).alias("k"))
+    halves = known.where("k0 is not null").select("id", "place", F.explode(F.array("k0", "k1", "k2", "k3")).alias("k"))
     # A line's four keys differ, so a key that occurs twice belongs to two lines.
     shared = halves.groupBy("k").count().where("count > 1")
     hopeful = stored(halves.join(small(stored(shared.select("k")), BROADCAST_KEYS), "k", "left_semi")
-                     .select("h").distinct())
-    held = stored(lines.join(small(hopeful, BROADCAST_KEYS), "h", "left_semi")
-                  .groupBy("h", "g").agg(F.min("place").alias("place"), F.first("line").alias("line")))
+                     .select("id", "place").distinct())
+    # Only the documents that such a line comes from are taken apart again.
+    hopeful = small(hopeful, BROADCAST_KEYS)
+    own = texts(docs).withColumn("id", document_key()[0]).join(hopeful.select("id"), "id", "left_semi")
+    held = stored(line_table(own).withColumn("place", place_of()).join(hopeful.select("place"), "place", "left_semi")
+                  .groupBy("place").agg(F.first("line").alias("line")))
 
     def variants(batches):
         for batch in batches:
@@ -117,14 +124,13 @@ def near_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
                       .where("partner < last").drop("last"))
     found = (keys.join(small(partners, BROADCAST_KEYS), ["key", "gap"]).where("partner < place")
              .select("place", "partner").distinct())
-    a = held.select("h", "g", "place", "line")
     b = held.select(F.col("place").alias("partner"), F.col("line").alias("other"))
 
     @F.pandas_udf("boolean")
     def verified(x: pd.Series, y: pd.Series) -> pd.Series:
         return pd.Series([one_edit(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    return found.join(a, "place").join(b, "partner").where(verified("line", "other")).select("h", "g").distinct()
+    return found.join(held, "place").join(b, "partner").where(verified("line", "other")).select("place").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -132,27 +138,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     lines = line_table(docs)
     # Words are counted up to one more than LONG_WORDS, which spares reading long lines to their end.
-    start = F.substring_index("line", " ", LONG_WORDS + 1)
-    n = F.octet_length(start) - F.octet_length(F.replace(start, F.lit(" "))) + 1
-    sized = lines.withColumn("n", n)
+    n = F.when(F.octet_length("head") < F.octet_length("line"), LONG_WORDS + 1).otherwise(
+        F.octet_length("head") - F.octet_length(F.replace("head", F.lit(" "))) + 1)
+    sized = lines.withColumn("head", F.substring_index("line", " ", LONG_WORDS + 1)).withColumn("n", n).withColumn("place", place_of())
 
     def half(words, side):
         head = F.floor(words / 2).cast("int")
         part = F.call_function("substring_index", "line", F.lit(" "), head if side == 0 else head - words)
         return F.when(F.col("n").between(MIN_WORDS, LONG_WORDS), F.xxhash64(words, F.lit(side), part))
 
-    known = stored(sized.select("h", "g", "place", half(F.col("n"), 0).alias("k0"), half(F.col("n"), 1).alias("k1"),
+    known = stored(sized.select("h", "g", "id", "place", half(F.col("n"), 0).alias("k0"), half(F.col("n"), 1).alias("k1"),
                                 half(F.col("n") - 1, 0).alias("k2"), half(F.col("n") - 1, 1).alias("k3"))
                    .groupBy("h", "g").agg(F.min("place").alias("place"), F.max("place").alias("last"),
-                                          *(F.min(k).alias(k) for k in ("k0", "k1", "k2", "k3"))))
+                                          *(F.min(k).alias(k) for k in ("id", "k0", "k1", "k2", "k3"))))
     again = known.where("place < last").select("h", "g", F.col("place").alias("first"))
     distinct = (sized.where(F.col("n") >= LONG_WORDS).join(small(again, BROADCAST_KEYS), ["h", "g"], "left")
                 .where("first is null or place = first").select("place", "line"))
-    edited = known.join(edited_lines(distinct, texts(docs)), "place", "left_semi").select("h", "g")
-    near = near_lines(lines, known).union(edited).distinct().withColumn("near", F.lit(True))
-    repeats = (known.join(near, ["h", "g"], "left").where("near or place < last")
+    near = stored(near_lines(docs, known).union(edited_lines(distinct, texts(docs))).distinct().withColumn("near", F.lit(True)))
+    repeats = (known.join(small(near, BROADCAST_KEYS), "place", "left").where("near or place < last")
                .select("h", "g", F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near")))
-    return (lines.select("id", "th", "at", "h", "g", "place").join(small(stored(repeats), BROADCAST_KEYS), ["h", "g"]).where("near or first < place")
+    return (lines.drop("line").join(small(stored(repeats), BROADCAST_KEYS), ["h", "g"])
+            .where(F.col("near") | (F.col("first") < place_of()))
             .groupBy("id", "th").agg(F.collect_set("at").alias("gone")))
 
 
@@ -167,10 +173,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     size = gone.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("__at")), F.lit(0))).first()
     # Rows of two numbers, and four bytes for each position: texts then stay where they are.
     gone = F.broadcast(gone) if size[0] + size[1] <= BROADCAST_KEYS else gone
-    left = F.expr("array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(__at, i)), '\\n')")
+    left = F.expr("array_join(filter(__each, (x, i) -> not array_contains(__at, i)), '\\n')")
     keyed = docs.select("*", *(c.alias(n) for c, n in zip(document_key(), ("__id", "__th"))))
     return (keyed.join(gone, ["__id", "__th"], "left")
-            .withColumns({"__lines": F.size(F.split(F.coalesce("text", F.lit("")), "\n")),
+            .withColumn("__each", F.split(F.coalesce("text", F.lit("")), "\n"))
+            .withColumns({"__lines": F.size("__each"),
                           "__gone": F.coalesce(F.size("__at"), F.lit(0)),
                           "text": F.when(F.col("__at").isNull(), F.col("text")).otherwise(left)})
             .select(*docs.columns, "__lines", "__gone"))

@@ -9,7 +9,8 @@ from decimal import Decimal
 import numpy as np
 import pyarrow as pa
 from corpus import ODD, documents, prose
-from farebox.llm.edited_lines import by_start, halves, whole_place, within_edits
+from farebox.llm.chunks import pack_sorted, unpack_sorted
+from farebox.llm.edited_lines import by_start, halves, plain_edits, rate_triples, whole_place, within_edits, word_hashes
 from farebox.llm.lines import MIN_WORDS, distinct_lines, one_edit, without_repeats
 
 
@@ -113,6 +114,39 @@ def test_keys_are_sorted_by_their_high_bits():
         assert (keys[order] >> np.uint64(spare) == brief >> np.uint64(spare)).all()
 
 
+def test_plain_edits_are_never_fewer_than_the_distance():
+    rng, words = random.Random(2), prose(1, 30).split()
+    for _ in range(300):
+        other = list(words)
+        for _ in range(rng.randrange(5)):
+            at, kind = rng.randrange(len(other)), rng.randrange(3)
+            other[at:at + (kind > 0)] = ["new"] if kind < 2 else []
+        x, y = sorted((words, other), key=len)
+        assert plain_edits(x, y) >= distance(" ".join(x), " ".join(y))
+    assert plain_edits(words, words) == 0
+    assert plain_edits(words, [*words[:9], "new", *words[9:]]) == 1
+    assert plain_edits(words, ["new", *words[1:9], "new", "new", *words[9:]]) == 3
+
+
+def test_words_of_any_length_have_their_own_hash():
+    words = ["", "a", "b", "ab", "ba", *("x" * n for n in range(1, 70)), *("x" * n + "y" for n in range(70)), "é", "a", "x" * 40]
+    text = "".join(w + " " for w in words).encode()
+    data = np.frombuffer(text, np.uint8)
+    hashes = word_hashes(data, np.flatnonzero(data == 32)).tolist()
+    assert len(set(hashes)) == len(set(words)) == len(set(zip(words, hashes)))
+    assert word_hashes(data[:0], np.zeros(0, np.int64)).tolist() == []
+
+
+def test_triples_are_rated_over_all_chunks():
+    chunks, spare = [[1, 5, 9], [5, 7], [5, 9]], 8
+    packed = [pack_sorted(np.array(c, np.uint64) << np.uint64(spare)) for c in chunks]
+    assert [(unpack_sorted(p) >> np.uint64(spare)).tolist() for p in packed] == chunks
+    rated = rate_triples(spare)(pa.table({"bucket": pa.array([0] * 3, pa.int32()), "chunk": pa.array([0, 1, 2], pa.int32()),
+                                          "keys": packed, "times": [bytes([1, 1, 1]), bytes([2, 3]), bytes([1, 1])]}))
+    # 1 occurs once, 5 four times, 7 three times and 9 twice.
+    assert [list(c) for c in rated["common"].to_pylist()] == [[0, 2, 1], [2, 2], [2, 1]]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     got = without_repeats(docs).collect()
